@@ -43,7 +43,7 @@ def ltv_from_analyses(analyses: DataFrame) -> DataFrame:
         C.norm_email("email").alias("email"),
         "analysis_id",
         "created_at",
-        F.try_cast(F.regexp_replace(amount, ",", ""), "decimal(18,2)").alias("ltv"),
+        F.regexp_replace(amount, ",", "").try_cast("decimal(18,2)").alias("ltv"),
     ).filter(F.col("email").isNotNull() & F.col("ltv").isNotNull())
     # Newest first, then smallest analysis_id: the minimum of (-created, id).
     first = F.min(F.struct((F.lit(0) - F.unix_micros("created_at")).alias("k"), "analysis_id", "ltv")).alias("f")

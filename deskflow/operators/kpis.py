@@ -191,7 +191,7 @@ def trend_matrix(kpis: DataFrame, as_of: str, tz: str, weeks: int = WEEKS) -> Da
     )
     grid = report_grid(kpis.sparkSession, as_of, tz, weeks)
     return (
-        grid.join(F.broadcast(long) if False else long, ["cohort", "tier", "metric", "wk"], "left")
+        grid.join(long, ["cohort", "tier", "metric", "wk"], "left")
         .select(
             "cohort", "tier", "metric", "week_index", "wk", F.col("value").cast("double").alias("value"),
             F.col("metric").isin(HEADLINE).alias("headline"),

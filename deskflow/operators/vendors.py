@@ -17,6 +17,23 @@ AUDIT_GROUPS = [
 DOC_FIELDS = ["doc_tax_certificate", "doc_cancelled_cheque", "doc_pan_card", "doc_agreement", "doc_other"]
 
 
+def form_as_strings(form: DataFrame) -> DataFrame:
+    """Every cell as a string with NULL as '', header names trimmed (sheet cells are never NULL)."""
+    return form.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c.strip()) for c in form.columns])
+
+
+def read_form_csv(spark, path: str, fields: list[str]) -> DataFrame:
+    """Read an exported sheet (CSV with a header row) as strings.
+
+    Header names are trimmed; short rows come back padded with '' and extra
+    cells are dropped. A failed read raises; an empty sheet is an empty result.
+    """
+    raw = spark.read.option("header", True).option("multiLine", True).option("mode", "PERMISSIVE").csv(path)
+    renamed = raw.toDF(*[c.strip() for c in raw.columns])
+    cols = [F.coalesce(F.col(f"`{f}`"), F.lit("")).alias(f) if f in renamed.columns else F.lit("").alias(f) for f in fields]
+    return renamed.select(*cols)
+
+
 def keyed_submissions(form: DataFrame) -> DataFrame:
     """Rows with a non-blank timestamp, keyed by SHA-1 of the raw 'submitted_at|form_email|vendor'."""
     key = F.sha1(
