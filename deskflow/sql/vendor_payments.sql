@@ -1,0 +1,15 @@
+-- Each recurring vendor's successful incoming payments in December 2025 (Asia/Kolkata); vendors without any kept.
+WITH v AS (
+  SELECT DISTINCT lower(regexp_replace(account_email, '^[\s\pZ\x{85}\x{1C}-\x{1F}]+|[\s\pZ\x{85}\x{1C}-\x{1F}]+$', '', 'g')) AS account_email, vendor
+  FROM vendor_forms
+  WHERE lower(regexp_replace(status, '^[\s\pZ\x{85}\x{1C}-\x{1F}]+|[\s\pZ\x{85}\x{1C}-\x{1F}]+$', '', 'g')) = 'accepted'
+    AND contains(lower(coalesce(cadence, '')), 'recurring')
+    AND regexp_replace(coalesce(account_email, ''), '^[\s\pZ\x{85}\x{1C}-\x{1F}]+|[\s\pZ\x{85}\x{1C}-\x{1F}]+$', '', 'g') <> ''
+), u AS (
+  SELECT lower(regexp_replace(email, '^[\s\pZ\x{85}\x{1C}-\x{1F}]+|[\s\pZ\x{85}\x{1C}-\x{1F}]+$', '', 'g')) AS account_email, user_id FROM accounts
+), p AS (
+  SELECT * FROM payments WHERE direction = 'in' AND status = 'succeeded'
+    AND created_at >= TIMESTAMPTZ '2025-11-30 18:30:00+00' AND created_at < TIMESTAMPTZ '2025-12-31 18:30:00+00'
+)
+SELECT v.account_email, v.vendor, u.user_id, p.payment_id, p.created_at, p.amount, p.currency, p.reference_id
+FROM v LEFT JOIN u USING (account_email) LEFT JOIN p ON p.user_id = u.user_id
