@@ -18,24 +18,28 @@ VERSION_COLUMNS = [
 ]
 
 
-def latest_tickets(versions: DataFrame, as_of_col=None) -> DataFrame:
+def latest_tickets(versions: DataFrame, as_of_col=None, columns: list[str] | None = None) -> DataFrame:
     """Newest version of each ticket (greatest ``source_timestamp``).
 
     Implemented as a grouped ``max`` over a struct led by ``source_timestamp``, so
     the reduction is partially aggregated before the shuffle and ties between
     distinct rows resolve deterministically. ``as_of_col`` optionally limits the
-    versions to those at or before an instant (a Column).
+    versions to those at or before an instant (a Column). ``columns`` names the
+    columns to keep (default: all); the optimizer cannot prune fields out of the
+    struct, so callers that need few columns should name them, which keeps wide
+    columns such as ``subject`` out of the scan and the shuffle.
     """
+    keep = [c for c in VERSION_COLUMNS if columns is None or c in columns or c in ("ticket_id", "source_timestamp")]
     if as_of_col is not None:
         versions = versions.filter(F.col("source_timestamp") <= as_of_col)
-    others = [c for c in VERSION_COLUMNS if c not in ("ticket_id", "source_timestamp")]
+    others = [c for c in keep if c not in ("ticket_id", "source_timestamp")]
     best = F.max(F.struct(F.col("source_timestamp"), *[F.col(c) for c in others])).alias("v")
     return (
         versions.filter(F.col("ticket_id").isNotNull())
         .groupBy("ticket_id")
         .agg(best)
         .select("ticket_id", *[F.col("v." + c).alias(c) for c in others], F.col("v.source_timestamp").alias("source_timestamp"))
-        .select(*VERSION_COLUMNS)
+        .select(*keep)
     )
 
 
@@ -54,7 +58,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def status_timeline(current: DataFrame, events: DataFrame) -> DataFrame:
     """Creation row plus status-change rows per ticket, numbered by time.
 
-    Ties on time put the creation row first, then order by ``event_id``.
+    Ties on time put the creation row first, then order by ``event_id``. Rows are
+    sorted once per ticket (one shuffle of the events on ``ticket_id``); copies
+    of a redelivered event are adjacent in that order and dropped with ``lag``,
+    and events of tickets without a current version are dropped with a
+    per-ticket flag, so neither needs a shuffle or join of its own.
     """
     created = current.select(
         "ticket_id",
@@ -64,21 +72,24 @@ def status_timeline(current: DataFrame, events: DataFrame) -> DataFrame:
         F.lit("OPEN").alias("status"),
         F.lit(0).alias("_o"),
     )
-    changes = (
-        distinct_events(events.filter(F.col("action") == "status_changed"))
-        .join(current.select("ticket_id"), "ticket_id", "left_semi")
-        .select(
-            "ticket_id",
-            F.lit("event").alias("source"),
-            "event_id",
-            F.col("created_at").alias("ts"),
-            F.upper(C.json_string("new_value")).alias("status"),
-            F.lit(1).alias("_o"),
-        )
+    changes = events.filter(F.col("action") == "status_changed").select(
+        "ticket_id",
+        F.lit("event").alias("source"),
+        "event_id",
+        F.col("created_at").alias("ts"),
+        F.upper(C.json_string("new_value")).alias("status"),
+        F.lit(1).alias("_o"),
     )
     w = Window.partitionBy("ticket_id").orderBy("ts", "_o", "event_id")
+    whole = Window.partitionBy("ticket_id")
     return (
         created.unionByName(changes)
+        .withColumn("_prev", F.lag("event_id").over(w))
+        .withColumn("_current", F.max(F.col("_o") == 0).over(whole))
+        .filter(
+            F.col("_current")
+            & (F.col("event_id").isNull() | F.col("_prev").isNull() | (F.col("event_id") != F.col("_prev")))
+        )
         .withColumn("seq", F.row_number().over(w))
         .select("ticket_id", "seq", "source", "event_id", "ts", "status")
     )
@@ -119,29 +130,30 @@ def reopen_events(events: DataFrame) -> DataFrame:
 
 def reopen_counts(current: DataFrame, events: DataFrame) -> DataFrame:
     """Per customer with at least one ticket: number of reopen events (0 when none)."""
-    per_ticket = reopen_events(events).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        ticket_customers(current)
-        .join(per_ticket, "ticket_id", "left")
+        ticket_lifecycle(current, events)
+        .filter(F.col("email").isNotNull())
         .groupBy("email")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("reopen_events"))
+        .agg(F.sum("reopen_events").cast("long").alias("reopen_events"))
     )
 
 
 def active_time_per_ticket(current: DataFrame, events: DataFrame) -> DataFrame:
-    return active_time(status_spans(status_timeline(current, events)))
+    """``ticket_id, open_secs, final_status`` for every current ticket, in one pass."""
+    return ticket_lifecycle(current, events).select("ticket_id", "open_secs", "final_status")
 
 
 def resolution_percentiles(current: DataFrame, events: DataFrame, approx: bool = False) -> DataFrame:
     """Per customer with a finally closed ticket: p50 and p75 of active open seconds, and labels.
 
     Exact, linearly interpolated percentiles (``percentile``); its aggregation buffer
-    keeps a value → count map, so memory grows with distinct durations, not rows.
+    keeps a value -> count map that is merged map-side, so memory grows with
+    distinct durations, not rows. ``approx`` swaps in ``percentile_approx`` for
+    customers with very many closed tickets.
     """
     closed = (
-        active_time_per_ticket(current, events)
-        .filter(F.col("final_status") == "CLOSED")
-        .join(ticket_customers(current), "ticket_id")
+        ticket_lifecycle(current, events)
+        .filter((F.col("final_status") == "CLOSED") & F.col("email").isNotNull())
     )
     if approx:
         pct = F.percentile_approx("open_secs", F.array(F.lit(0.5), F.lit(0.75)), 100000)
@@ -161,23 +173,88 @@ def resolution_percentiles(current: DataFrame, events: DataFrame, approx: bool =
     )
 
 
+def ticket_lifecycle(current: DataFrame, events: DataFrame) -> DataFrame:
+    """Per current ticket, in one pass: customer, open seconds, final status and reopen events.
+
+    Creation rows (which carry the customer) and status-change events are put
+    together and sorted once per ticket, so the events are shuffled once, on
+    ``ticket_id``. Redelivered copies of an event share its time and id and so
+    sit next to each other in that order; ``lag`` drops them without a second
+    shuffle on ``event_id``. Events of tickets without a current version have no
+    creation row and are dropped after the per-ticket aggregation.
+    Output: ``ticket_id, email, open_secs, final_status, reopen_events``.
+    """
+    created = current.select(
+        "ticket_id",
+        C.norm_email("email").alias("email"),
+        F.lit(None).cast("long").alias("event_id"),
+        F.col("created_at").alias("ts"),
+        F.lit("OPEN").alias("status"),
+        F.lit(False).alias("reopen"),
+        F.lit(0).alias("_o"),
+    )
+    new = C.json_string("new_value")
+    changes = events.filter(F.col("action") == "status_changed").select(
+        "ticket_id",
+        F.lit(None).cast("string").alias("email"),
+        "event_id",
+        F.col("created_at").alias("ts"),
+        F.upper(new).alias("status"),
+        F.coalesce((F.col("old_value") == '"CLOSED"') & new.isNotNull() & (new != "CLOSED"), F.lit(False)).alias(
+            "reopen"
+        ),
+        F.lit(1).alias("_o"),
+    )
+    w = Window.partitionBy("ticket_id").orderBy("ts", "_o", "event_id")
+    rows = (
+        created.unionByName(changes)
+        .withColumn("_prev", F.lag("event_id").over(w))
+        .filter(F.col("event_id").isNull() | F.col("_prev").isNull() | (F.col("event_id") != F.col("_prev")))
+        .withColumn("end_ts", F.lead("ts").over(w))
+    )
+    open_span = (F.col("status") == "OPEN") & F.col("end_ts").isNotNull()
+    return (
+        rows.groupBy("ticket_id")
+        .agg(
+            F.max(F.col("_o") == 0).alias("_current"),
+            F.max("email").alias("email"),
+            F.sum(F.when(open_span, C.whole_seconds("ts", "end_ts")).otherwise(F.lit(0))).cast("long").alias("open_secs"),
+            F.max_by(F.col("status"), F.struct("ts", "_o", "event_id")).alias("final_status"),
+            F.count_if("reopen").alias("reopen_events"),
+        )
+        .filter("_current")
+        .drop("_current")
+    )
+
+
 def customer_resolution_stats(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Per customer: tickets, closed tickets, p50/p75 active open time with labels, reopen events."""
-    tickets = ticket_customers(current).groupBy("email").agg(F.countDistinct("ticket_id").alias("tickets"))
-    pct = resolution_percentiles(current, events)
-    reopens = reopen_counts(current, events)
+    """Per customer: tickets, closed tickets, p50/p75 active open time with labels, reopen events.
+
+    One aggregation per customer over ``ticket_lifecycle``; counts, sums and the
+    exact percentile buffers (value -> count maps) are combined map-side first,
+    so a customer holding a large share of the tickets is not gathered raw.
+    """
+    closed = F.col("final_status") == "CLOSED"
+    pct = F.percentile(F.when(closed, F.col("open_secs")), F.array(F.lit(0.5), F.lit(0.75)))
     return (
-        tickets.join(pct, "email", "left")
-        .join(reopens, "email", "left")
+        ticket_lifecycle(current, events)
+        .filter(F.col("email").isNotNull())
+        .groupBy("email")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.count_if(closed).alias("closed_tickets"),
+            pct.alias("p"),
+            F.sum("reopen_events").cast("long").alias("reopen_events"),
+        )
         .select(
             "email",
             "tickets",
-            F.coalesce("closed_tickets", F.lit(0)).cast("long").alias("closed_tickets"),
-            "p50_open_secs",
-            "p75_open_secs",
-            "p50_label",
-            "p75_label",
-            F.coalesce("reopen_events", F.lit(0)).cast("long").alias("reopen_events"),
+            "closed_tickets",
+            F.col("p")[0].cast("double").alias("p50_open_secs"),
+            F.col("p")[1].cast("double").alias("p75_open_secs"),
+            C.duration_label(F.col("p")[0]).alias("p50_label"),
+            C.duration_label(F.col("p")[1]).alias("p75_label"),
+            "reopen_events",
         )
     )
 
@@ -219,8 +296,8 @@ def baseline_and_current(versions: DataFrame, baseline_at, as_of=None) -> tuple[
             F.col("email_norm").alias("email"), "ticket_id", "status_norm"
         ).filter(F.col("email").isNotNull() & F.col("ticket_id").isNotNull())
 
-    base = snap(latest_tickets(versions, baseline_at))
-    cur = snap(latest_tickets(versions, as_of))
+    base = snap(latest_tickets(versions, baseline_at, columns=["email", "status"]))
+    cur = snap(latest_tickets(versions, as_of, columns=["email", "status"]))
     return base, cur
 
 
