@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
 from deskflow.operators import alerts as A
+from deskflow.operators import cooldown as CD
 from deskflow.operators import delivery as D
 from deskflow.operators import lifecycle as L
 from deskflow.operators import messages as M
@@ -170,6 +171,23 @@ def radio_silence_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
     )
 
 
+def silence_cooldown(spark: SparkSession, base_dir: str, cooldown_hours: float = 2) -> DataFrame:
+    """Replay of silence alerts per customer: each inbound message on an open ticket is a
+    candidate, and a sent alert silences the customer for ``cooldown_hours``.
+
+    Shows when a customer would have been alerted over the whole history, which
+    is what tuning the cooldown needs. Output: ``email, sent_at``.
+    """
+    t = Tables(spark, base_dir)
+    cur = L.latest_tickets(t.ticket_versions, columns=["email", "status"])
+    open_tickets = cur.filter(C.upper_trim("status") == "OPEN").select(
+        "ticket_id", C.norm_email("email").alias("email")
+    ).filter(F.col("email").isNotNull())
+    inbound = t.ticket_messages.filter(F.col("direction") == "in").select("ticket_id", F.col("ts").alias("sent_at"))
+    candidates = inbound.join(open_tickets, "ticket_id")
+    return CD.cooldown_replay(candidates, "email", "sent_at", cooldown_hours)
+
+
 def customer_ticket_lists(spark: SparkSession, base_dir: str, as_of: str = AS_OF, cap: int = 12) -> DataFrame:
     t, cur = _cur(spark, base_dir)
     silent = A.silent_customers(cur, t.ticket_messages, t.accounts, as_of)
