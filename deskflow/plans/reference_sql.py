@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs compute, one ``.sql`` file per job.
+"""Reference SQL (DuckDB dialect) stating what some jobs compute, one ``<job>.sql`` file beside the jobs.
 
 The statements read the raw tables registered as views under their own names.
 Tests run them and compare the rows with the Spark jobs.
