@@ -21,25 +21,24 @@ VERSION_COLUMNS = [
 def latest_tickets(versions: DataFrame, as_of_col=None, columns: list[str] | None = None) -> DataFrame:
     """Newest version of each ticket (greatest ``source_timestamp``).
 
-    Implemented as a grouped ``max`` over a struct led by ``source_timestamp``, so
-    the reduction is partially aggregated before the shuffle and ties between
-    distinct rows resolve deterministically. ``as_of_col`` optionally limits the
-    versions to those at or before an instant (a Column). ``columns`` names the
-    columns to keep (default: all); the optimizer cannot prune fields out of the
-    struct, so callers that need few columns should name them, which keeps wide
-    columns such as ``subject`` out of the scan and the shuffle.
+    A ``row_number() = 1`` per ticket, which Spark runs as a top-1 per ticket on
+    the map side before the shuffle and again after it, and through which the
+    optimizer prunes columns: callers that use a few columns read only those.
+    Distinct versions tied on the newest ``source_timestamp`` are equally
+    current; any one of them is returned. ``as_of_col`` optionally limits the
+    versions to those at or before an instant (a Column); ``columns`` narrows the
+    output (``ticket_id`` and ``source_timestamp`` are always kept).
     """
     keep = [c for c in VERSION_COLUMNS if columns is None or c in columns or c in ("ticket_id", "source_timestamp")]
     if as_of_col is not None:
         versions = versions.filter(F.col("source_timestamp") <= as_of_col)
-    others = [c for c in keep if c not in ("ticket_id", "source_timestamp")]
-    best = F.max(F.struct(F.col("source_timestamp"), *[F.col(c) for c in others])).alias("v")
+    w = Window.partitionBy("ticket_id").orderBy(F.col("source_timestamp").desc())
     return (
         versions.filter(F.col("ticket_id").isNotNull())
-        .groupBy("ticket_id")
-        .agg(best)
-        .select("ticket_id", *[F.col("v." + c).alias(c) for c in others], F.col("v.source_timestamp").alias("source_timestamp"))
         .select(*keep)
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .drop("_rn")
     )
 
 
