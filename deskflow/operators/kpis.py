@@ -59,9 +59,21 @@ def last_full_week(as_of: str, tz: str):
     return F.date_sub(week_start(C.ts_lit(as_of), tz), 7)
 
 
-def _fact_rows(current: DataFrame, events: DataFrame, messages: DataFrame, tz: str) -> DataFrame:
-    """Per-ticket facts, each tagged with the week it counts in: one narrow union of all metric inputs."""
-    ev = L.distinct_events(events)
+def _fact_rows(current: DataFrame, events: DataFrame, messages: DataFrame, tz: str, since=None) -> DataFrame:
+    """Per-ticket facts, each tagged with the week it counts in: one narrow union of all metric inputs.
+
+    ``since`` (a timestamp Column) is a lower bound on the instants that can fall in
+    the reported weeks. Tickets and the closed, reopen and CSAT events are cut to it
+    before de-duplication, so the scan skips older history; escalation times of the
+    kept tickets are looked up without the bound.
+    """
+    if since is not None:
+        current = current.filter(F.col("created_at") >= since)
+        recent_events = events.filter(F.col("created_at") >= since)
+    else:
+        recent_events = events
+    ev = L.distinct_events(events.filter(F.col("action") == "escalated"))
+    recent = L.distinct_events(recent_events.filter(F.col("action").isin("status_changed", "csat_rated")))
     value = C.json_string("new_value")
     cls = TX.classify_messages(messages).select("ticket_id", "ts", "kind")
     firsts = cls.groupBy("ticket_id").agg(
@@ -92,17 +104,19 @@ def _fact_rows(current: DataFrame, events: DataFrame, messages: DataFrame, tz: s
             null_b.alias("good"),
         )
     )
-    closed = ev.filter((F.col("action") == "status_changed") & (value == "CLOSED")).select(
+    closed = recent.filter((F.col("action") == "status_changed") & (value == "CLOSED")).select(
         "ticket_id", week_start("created_at", tz).alias("wk"), F.lit("closed").alias("kind"), null_d.alias("frt"),
         null_d.alias("ow"), null_d.alias("hufrt"), null_b.alias("good"),
     )
-    reopens = L.reopen_events(events).select(
+    reopens = recent.filter(
+        (F.col("action") == "status_changed") & (F.col("old_value") == '"CLOSED"') & value.isNotNull() & (value != "CLOSED")
+    ).select(
         "ticket_id", week_start("created_at", tz).alias("wk"), F.lit("reopen").alias("kind"), null_d.alias("frt"),
         null_d.alias("ow"), null_d.alias("hufrt"), null_b.alias("good"),
     )
     human_tickets = cls.filter(F.col("kind") == "human").select("ticket_id").distinct()
     csat = (
-        ev.filter(F.col("action") == "csat_rated")
+        recent.filter(F.col("action") == "csat_rated")
         .join(human_tickets, "ticket_id", "left_semi")
         .select(
             "ticket_id", week_start("created_at", tz).alias("wk"), F.lit("csat").alias("kind"), null_d.alias("frt"),
@@ -123,8 +137,10 @@ def weekly_kpis(current: DataFrame, events: DataFrame, messages: DataFrame, acco
     seg = assign_segments(current, accounts).select("ticket_id", "cohort", "tier")
     last = last_full_week(as_of, tz)
     first = F.date_sub(last, 7 * (weeks - 1))
+    # A day before the first reported local Monday covers every time zone offset.
+    since = F.to_utc_timestamp(first.cast("timestamp"), tz) - F.expr("INTERVAL 1 DAY")
     facts = (
-        _fact_rows(current.join(seg, "ticket_id", "left_semi"), events, messages, tz)
+        _fact_rows(current.join(seg, "ticket_id", "left_semi"), events, messages, tz, since)
         .filter((F.col("wk") >= first) & (F.col("wk") <= last))
         .join(seg, "ticket_id")
     )
