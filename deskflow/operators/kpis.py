@@ -75,7 +75,8 @@ def _fact_rows(current: DataFrame, events: DataFrame, messages: DataFrame, tz: s
     ev = L.distinct_events(events.filter(F.col("action") == "escalated"))
     recent = L.distinct_events(recent_events.filter(F.col("action").isin("status_changed", "csat_rated")))
     value = C.json_string("new_value")
-    cls = TX.classify_messages(messages).select("ticket_id", "ts", "kind")
+    # Only minimums and existence are taken from messages, so copies need not be dropped.
+    cls = TX.classify_messages(messages, dedupe=False).select("ticket_id", "ts", "kind")
     firsts = cls.groupBy("ticket_id").agg(
         F.min(F.when(F.col("kind") == "human", F.col("ts"))).alias("first_human"),
         F.min(F.when(F.col("kind") == "automated", F.col("ts"))).alias("first_auto"),

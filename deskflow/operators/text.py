@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,28 +13,51 @@ PREVIEW_CHARS = 220
 HUMAN_TEXT_CHARS = 2000
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Chat-type messages labelled automated / customer / human, with tag-free text and a preview."""
+def classify_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Chat-type messages labelled automated / customer / human, with tag-free text and a preview.
+
+    ``dedupe=False`` keeps redelivered copies, for callers that only take minimums
+    or that drop the copies in their own per-ticket sort (saving a shuffle).
+    """
     kind = (
         F.when((F.col("author") == "System") | F.col("metadata.origin").isNotNull(), F.lit("automated"))
         .when(F.col("direction") == "in", F.lit("customer"))
         .otherwise(F.lit("human"))
     )
     text = C.collapse_ws(F.regexp_replace("body", r"<[^>]*>", " "))
-    return (
-        messages.filter(F.col("type") == "message")
-        .dropDuplicates(["message_id"])
-        .select("message_id", "ticket_id", "ts", kind.alias("kind"), text.alias("text"))
-        .withColumn("preview", F.substring("text", 1, PREVIEW_CHARS))
+    rows = messages.filter(F.col("type") == "message")
+    if dedupe:
+        rows = rows.dropDuplicates(["message_id"])
+    return rows.select("message_id", "ticket_id", "ts", kind.alias("kind"), text.alias("text")).withColumn(
+        "preview", F.substring("text", 1, PREVIEW_CHARS)
     )
 
 
 def reply_summary(classified: DataFrame, cap: int = HUMAN_TEXT_CHARS) -> DataFrame:
-    """Per ticket: message count, whether a human replied, and human replies in order, cut to ``cap``."""
-    human = F.when(F.col("kind") == "human", F.struct("ts", "message_id", "text"))
-    agg = classified.groupBy("ticket_id").agg(
+    """Per ticket: message count, whether a human replied, and human replies in order, cut to ``cap``.
+
+    Messages are sorted once per ticket (by time, then id). Copies of a message
+    sit next to each other in that order and are dropped there, so the input may
+    still hold redelivered copies. Only the replies that start within the first
+    ``cap`` characters of the joined text are collected, each cut to ``cap``
+    characters, so what is gathered per ticket stays bounded however long its
+    history or its pasted logs.
+    """
+    w = Window.partitionBy("ticket_id").orderBy("ts", "message_id")
+    is_human = F.col("kind") == "human"
+    # Characters of the joined text before this reply (each earlier reply plus its newline).
+    before = F.sum(F.when(is_human, F.length("text") + 1).otherwise(F.lit(0))).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = (
+        classified.withColumn("_prev", F.lag("message_id").over(w))
+        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("message_id")))
+        .withColumn("_keep", is_human & (F.coalesce(before, F.lit(0)) <= cap))
+    )
+    human = F.when(F.col("_keep"), F.struct("ts", "message_id", F.substring("text", 1, cap).alias("text")))
+    agg = rows.groupBy("ticket_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.bool_or(F.col("kind") == "human").alias("human_replied"),
+        F.bool_or(is_human).alias("human_replied"),
         F.array_sort(F.collect_list(human)).alias("h"),
     )
     joined = F.array_join(F.transform("h", lambda s: s["text"]), "\n")

@@ -94,7 +94,7 @@ def classify_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reply_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return TX.reply_summary(TX.classify_messages(Tables(spark, base_dir).ticket_messages))
+    return TX.reply_summary(TX.classify_messages(Tables(spark, base_dir).ticket_messages, dedupe=False))
 
 
 def briefing_context(spark: SparkSession, base_dir: str) -> DataFrame:
