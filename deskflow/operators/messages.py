@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.functions.ranking import group_row_number
 
 SUBJECT_CHARS = 90
 PAGE_LINES = 40
@@ -206,30 +207,40 @@ def money(amount, currency):
     return F.concat(sym, F.format_number(F.bround(C.col(amount), 0), 0))
 
 
-def vendor_statement_text(payments: DataFrame, totals: DataFrame, period_col: str = "period") -> DataFrame:
-    """Statement per vendor: totals per currency, numbered proof lines, or a no-payments line."""
-    w = _w(["account_email", "vendor"], ["created_at", "payment_id"])
-    proofs = payments.filter(F.col("payment_id").isNotNull()).withColumn("n", F.row_number().over(w)).withColumn(
+def vendor_statement_text(payments: DataFrame, totals: DataFrame, period_col: str = "period",
+                          page_lines: int = PAGE_LINES) -> DataFrame:
+    """Statement per vendor: totals per currency, numbered proof lines, or a no-payments line.
+
+    Proof lines are numbered per vendor by day buckets (no vendor is numbered in
+    one task) and folded into pages of ``page_lines``; page 0 carries the header
+    and totals, later pages continue the numbered list. Every payment keeps its line.
+    """
+    keys = ["account_email", "vendor"]
+    proofs = group_row_number(
+        payments.filter(F.col("payment_id").isNotNull()), keys, [F.col("created_at"), F.col("payment_id")],
+        F.to_date("created_at"), "n",
+    ).withColumn(
         "line",
-        F.concat(F.col("n").cast("string"), F.lit(". "), money("amount", "currency"), F.lit(" — ref "),
+        F.concat(F.col("n").cast("string"), F.lit(". "), F.coalesce(money("amount", "currency"), F.lit("amount not given")),
+                 F.lit(" — ref "),
                  F.coalesce("reference_id", F.lit("-")), F.lit(" on "), F.date_format("created_at", "yyyy-MM-dd")),
     )
-    proof_text = proofs.groupBy("account_email", "vendor").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "line"))), lambda s: s["line"]), "\n").alias("proofs")
-    )
-    total_text = totals.filter(F.col("n_payments") > 0).groupBy("account_email", "vendor").agg(
+    proof_pages = fold_lines(proofs, keys, ["n"], page_lines=page_lines).withColumnRenamed("text", "proofs")
+    total_text = totals.filter(F.col("n_payments") > 0).groupBy(*keys).agg(
         F.array_join(F.array_sort(F.collect_list(money("total", "currency"))), " + ").alias("totals")
     )
-    vendors = totals.select("account_email", "vendor", period_col).distinct()
-    return vendors.join(total_text, ["account_email", "vendor"], "left").join(proof_text, ["account_email", "vendor"], "left").select(
-        "account_email", "vendor", period_col,
+    vendors = totals.select(*keys, period_col).distinct()
+    with_totals = vendors.join(total_text, keys, "left")
+    pages = with_totals.join(proof_pages, keys, "left").withColumn("page", F.coalesce("page", F.lit(0)))
+    header = F.concat(F.lit("Statement for "), F.col("vendor"), F.lit(" — "), F.col(period_col))
+    return pages.select(
+        *keys, period_col, "page",
         F.when(
             F.col("totals").isNull(),
             F.concat(F.lit("No payments received for "), F.col("vendor"), F.lit(" in "), F.col(period_col), F.lit(".")),
-        ).otherwise(
-            F.concat(F.lit("Statement for "), F.col("vendor"), F.lit(" — "), F.col(period_col), F.lit("\nTotal: "),
-                     F.col("totals"), F.lit("\n"), F.col("proofs"))
-        ).alias("text"),
+        ).when(
+            F.col("page") == 0, F.concat(header, F.lit("\nTotal: "), F.col("totals"), F.lit("\n"), F.coalesce("proofs", F.lit("")))
+        ).otherwise(F.concat(header, F.lit(" (continued)\n"), F.col("proofs"))).alias("text"),
     )
 
 
