@@ -35,25 +35,25 @@ def group_row_number(df: DataFrame, group: list[str], order: list[Column], bucke
     """Number rows 1.. within each ``group`` in ``order``, without one task per group.
 
     ``bucket`` is a coarse value that never decreases along ``order`` (the day of
-    the leading timestamp, say). Rows are numbered inside each (group, bucket)
-    and shifted by the sizes of the group's earlier buckets, taken from one
-    count row per (group, bucket); a group holding a large share of the rows is
-    spread over its buckets. ``order`` must make rows unique for a stable result.
+    the leading timestamp, say). Rows are numbered and counted inside each
+    (group, bucket) in one windowed pass, then shifted by the sizes of the
+    group's earlier buckets, taken from one row per (group, bucket); a group
+    holding a large share of the rows is spread over its buckets. The join back
+    is on the window's own partitioning, so the input is shuffled once.
+    ``order`` must make rows unique for a stable result.
     """
-    b = df.withColumn("_b", bucket)
-    numbered = b.withColumn("_pos", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(*order)))
-    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.withColumn("_g", F.struct(*[F.col(g) for g in group])).withColumn("_b", bucket)
+    part = Window.partitionBy("_g", "_b")
+    numbered = keyed.withColumn("_pos", F.row_number().over(part.orderBy(*order))).withColumn(
+        "_n", F.count(F.lit(1)).over(part)
+    )
+    earlier = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        b.groupBy(*group, "_b")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-        .select(*[F.col(g).alias("_o_" + g) for g in group], F.col("_b").alias("_o_b"), "_offset")
+        numbered.filter(F.col("_pos") == 1)
+        .select("_g", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
-    cond = F.col("_b").eqNullSafe(F.col("_o_b"))
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col("_o_" + g))
     return (
-        numbered.join(offsets, cond)
+        numbered.join(offsets, ["_g", "_b"])
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
-        .drop("_b", "_pos", "_offset", "_o_b", *["_o_" + g for g in group])
+        .drop("_g", "_b", "_pos", "_n", "_offset")
     )

@@ -8,7 +8,7 @@ aggregation buffer) grows with the size of a backlog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
@@ -148,7 +148,12 @@ def backlog_digest(report: DataFrame, channel: str, untagged_channel: str, untag
             F.when(F.col("idle_days").isNull(), F.lit("  no reply yet")).otherwise(F.concat(F.lit("  idle "), plural("idle_days", "day"))),
         ),
     )
-    positioned = lines.withColumn("pos", F.row_number().over(_w(["channel", "status"], ["team_rank", "rank", "ticket_id"])))
+    # Position in the digest: rows of the earlier teams of the channel and status, plus the rank in
+    # the team. Team sizes are one row per team, so no team's rows are renumbered in one task.
+    sizes = lines.groupBy("channel", "status", "team_rank").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = _w(["channel", "status"], ["team_rank"]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("channel", "status", "team_rank", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    positioned = lines.join(offsets, ["channel", "status", "team_rank"]).withColumn("pos", F.col("_off") + F.col("rank"))
     folded = fold_lines(positioned, ["channel", "status"], ["pos"])
     folded = folded.withColumn("seq", F.when(F.col("status") == "OPEN", F.lit(0)).otherwise(F.lit(1)))
     clear = spark.createDataFrame([(channel, "OPEN", 0, "All clear: no L3 backlog.", 0)],
