@@ -100,8 +100,8 @@ def customer_facts(current: DataFrame, events: DataFrame, accounts: DataFrame, s
         .distinct()
     )
     summary = L.customer_ticket_summary(current).select("email", "open_tickets", "total_tickets")
-    reopens = L.reopen_counts(current, events)
-    pct = L.resolution_percentiles(current, events).select("email", "p50_label", "p75_label")
+    # Reopens and resolution labels come from one pass over each ticket's events.
+    stats = L.customer_resolution_stats(current, events).select("email", "reopen_events", "p50_label", "p75_label")
     signup = latest_signup_by_customer(signups).select(
         "email", F.col("country").alias("s_country"), F.col("region").alias("s_region"), F.col("city").alias("s_city")
     )
@@ -110,8 +110,7 @@ def customer_facts(current: DataFrame, events: DataFrame, accounts: DataFrame, s
     gw = infer_gateway(accounts, analyses).select("email", F.col("gateway").alias("i_gateway"))
     j = (
         people.join(summary, "email", "left")
-        .join(reopens, "email", "left")
-        .join(pct, "email", "left")
+        .join(stats, "email", "left")
         .join(signup, "email", "left")
         .join(acc, "email", "left")
         .join(ltv, "email", "left")
