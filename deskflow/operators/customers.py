@@ -91,8 +91,23 @@ def _not_blank(c):
     return F.when(~C.is_blank(c), c)
 
 
-def customer_facts(current: DataFrame, events: DataFrame, accounts: DataFrame, signups: DataFrame, analyses: DataFrame) -> DataFrame:
-    """One row of briefing facts per customer (account or ticket email)."""
+def customer_facts(current: DataFrame, events: DataFrame, accounts: DataFrame, signups: DataFrame, analyses: DataFrame,
+                   emails: DataFrame | None = None) -> DataFrame:
+    """One row of briefing facts per customer (account or ticket email).
+
+    ``emails`` (a frame with an ``email`` column, trimmed and lower-cased) limits
+    the facts to those customers: every input is cut to them before any
+    aggregation, and events to their tickets, so briefing a few customers does
+    not aggregate the whole history of everyone else.
+    """
+    if emails is not None:
+        wanted = emails.select("email").filter(F.col("email").isNotNull()).distinct()
+
+        def only(df: DataFrame) -> DataFrame:
+            return df.join(wanted.withColumnRenamed("email", "_want"), C.norm_email("email") == F.col("_want"), "left_semi")
+
+        current, accounts, signups, analyses = only(current), only(accounts), only(signups), only(analyses)
+        events = events.join(current.select("ticket_id"), "ticket_id", "left_semi")
     people = (
         accounts.select(C.norm_email("email").alias("email"))
         .unionByName(L.ticket_customers(current).select("email"))

@@ -145,9 +145,7 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
     tracker = read_state(spark, tracker_path, S.TRACKER) if tracker_path else None
     triaged = E.escalation_triage(t.chat_messages, cur, t.analyses, tracker, as_of)
     briefed = triaged.filter(F.col("outcome") == "brief")
-    facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses).join(
-        briefed.select("email").distinct(), "email", "left_semi"
-    )
+    facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses, emails=briefed)
     narratives = narrate(facts) if narrate else None
     texts = M.briefing_text(facts, narratives)
     notices = triaged.filter(F.col("outcome").isin("no_email", "no_account")).select(
@@ -167,9 +165,10 @@ def briefing_commands(spark: SparkSession, base_dir: str, cursors_path: str | No
     t = Tables(spark, base_dir)
     cmds = E.briefing_command_targets(t.chat_messages, _cursors(spark, cursors_path))
     cur = L.latest_tickets(t.ticket_versions)
-    facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses)
     targets = cmds.filter(F.col("target").isNotNull()).select("channel", "ts", "reply_to", "target")
-    texts = M.briefing_text(facts.join(targets.select(F.col("target").alias("email")).distinct(), "email", "left_semi"))
+    facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses,
+                              emails=targets.select(F.col("target").alias("email")))
+    texts = M.briefing_text(facts)
     replies = targets.join(texts, targets.target == texts.email, "left").select(
         "channel", "ts", "reply_to", "target",
         F.coalesce("text", F.lit("no matching account or tickets found")).alias("text"),
