@@ -143,7 +143,12 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
     t = Tables(spark, base_dir)
     cur = L.latest_tickets(t.ticket_versions)
     tracker = read_state(spark, tracker_path, S.TRACKER) if tracker_path else None
-    triaged = E.escalation_triage(t.chat_messages, cur, t.analyses, tracker, as_of)
+    out = out_dir or run_dir(spark, "escalation_briefings")
+    # The triage feeds the facts, the messages and the tracker: written once, read back by each.
+    E.escalation_triage(t.chat_messages, cur, t.analyses, tracker, as_of).write.mode("overwrite").parquet(
+        os.path.join(out, "triage")
+    )
+    triaged = spark.read.parquet(os.path.join(out, "triage"))
     briefed = triaged.filter(F.col("outcome") == "brief")
     facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses, emails=briefed)
     narratives = narrate(facts) if narrate else None
@@ -154,7 +159,6 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
         .otherwise(F.lit("no matching account or tickets found")).alias("text"),
     )
     msgs = briefed.join(texts, "email").select("channel", "ts", "email", "text").unionByName(notices)
-    out = out_dir or run_dir(spark, "escalation_briefings")
     msgs.write.mode("overwrite").parquet(os.path.join(out, "messages"))
     E.update_tracker(tracker, triaged, C.ts_lit(as_of)).write.mode("overwrite").parquet(os.path.join(out, "tracker"))
     return spark.read.parquet(os.path.join(out, "messages"))
@@ -163,7 +167,12 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
 def briefing_commands(spark: SparkSession, base_dir: str, cursors_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Answer each new briefing command with the named customer's briefing in the command's thread."""
     t = Tables(spark, base_dir)
-    cmds = E.briefing_command_targets(t.chat_messages, _cursors(spark, cursors_path))
+    out = out_dir or run_dir(spark, "briefing_commands")
+    # The commands feed both the facts and the replies: written once, read back by each.
+    E.briefing_command_targets(t.chat_messages, _cursors(spark, cursors_path)).write.mode("overwrite").parquet(
+        os.path.join(out, "commands")
+    )
+    cmds = spark.read.parquet(os.path.join(out, "commands"))
     cur = L.latest_tickets(t.ticket_versions)
     targets = cmds.filter(F.col("target").isNotNull()).select("channel", "ts", "reply_to", "target")
     facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses,
@@ -173,6 +182,5 @@ def briefing_commands(spark: SparkSession, base_dir: str, cursors_path: str | No
         "channel", "ts", "reply_to", "target",
         F.coalesce("text", F.lit("no matching account or tickets found")).alias("text"),
     )
-    out = out_dir or run_dir(spark, "briefing_commands")
     replies.write.mode("overwrite").parquet(os.path.join(out, "replies"))
     return spark.read.parquet(os.path.join(out, "replies"))
