@@ -166,7 +166,8 @@ def parse_narratives(responses: DataFrame, text_col: str = "response", keys: lis
     """Parse model responses: the text from the first '{' to the last '}' as JSON, one column per key.
 
     Missing keys read '', white space is collapsed, and an unparseable response
-    keeps its row with ``parsed`` false and every section ''.
+    keeps its row with ``parsed`` false and every section ''. When the span holds
+    a JSON object followed by other text, the first object is read.
     """
     keys = keys or NARRATIVE_KEYS
     body = F.regexp_extract(F.col(text_col), r"(?s)(\{.*\})", 1)
