@@ -33,6 +33,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskflow.sources.tables import shared_dir
+
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -76,7 +78,7 @@ def cooldown_replay(candidates: DataFrame, key: str, ts: str, cooldown_hours: fl
 
     A candidate is sent when no earlier one was sent or when the whole hours since
     the last sent one are at least ``cooldown_hours``. ``cooldown_hours <= 0``
-    sends every distinct candidate. Needs ``spark.checkpoint.dir``.
+    sends every distinct candidate. Levels are checkpointed under ``spark.checkpoint.dir``.
     """
     c = candidates.select(F.col(key).alias("k"), F.unix_micros(F.col(ts)).alias("t")).filter(
         F.col("k").isNotNull() & F.col("t").isNotNull()
@@ -85,6 +87,7 @@ def cooldown_replay(candidates: DataFrame, key: str, ts: str, cooldown_hours: fl
         return c.select(F.col("k").alias(key), F.timestamp_micros("t").alias(ts))
     # Whole hours >= h  <=>  elapsed >= ceil(h) hours (timestamp_diff truncates).
     width = int(math.ceil(cooldown_hours)) * MICROS_PER_HOUR
+    shared_dir(c.sparkSession)
     succ = _successors(c, width).checkpoint()
     # The chain has at most one send per bucket: its length is bounded by the
     # number of non-empty buckets of the key.
