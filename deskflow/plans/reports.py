@@ -52,16 +52,18 @@ def publish_weekly_report(spark: SparkSession, base_dir: str, as_of: str = AS_OF
     """Write the report grid as a new copy (one part per cohort), then point readers at it.
 
     The new copy is complete before the ``CURRENT`` pointer moves, so a failed run
-    leaves the previous report in place. An empty KPI input is an error.
+    leaves the previous report in place. An empty KPI input is an error: the grid
+    is dense, so it shows as a written copy without a single value, and the
+    pointer is then left where it was (the KPIs are computed once, by the write).
     """
     kpis = _kpis(spark, base_dir, as_of, tz)
-    if kpis.isEmpty():
-        raise ValueError("no KPI rows for the report period")
     grid = K.trend_matrix(kpis, as_of, tz).withColumn("stamp", K.last_full_week(as_of, tz))
     rows = grid.select("stamp", "cohort", "tier", "metric", "week_index", "value")
     root = report_dir or os.path.join(shared_dir(spark), "weekly_report")
     version = run_dir(spark, "report").rsplit("/", 1)[-1]
     rows.repartition("cohort").write.mode("overwrite").partitionBy("cohort").parquet(os.path.join(root, version))
+    if spark.read.parquet(os.path.join(root, version)).filter(F.col("value").isNotNull()).isEmpty():
+        raise ValueError("no KPI rows for the report period")
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(os.path.join(root, "CURRENT"))
     current = spark.read.json(os.path.join(root, "CURRENT")).first()["version"]
     return spark.read.parquet(os.path.join(root, current)).select("stamp", "cohort", "tier", "metric", "week_index", "value")

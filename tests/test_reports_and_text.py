@@ -9,6 +9,8 @@ import os
 import re
 import tempfile
 
+import pytest
+
 from deskflow.functions.columns import EMAIL_PATTERN
 from deskflow.operators import kpis as K
 from deskflow.operators import text as TX
@@ -135,3 +137,12 @@ def test_ticket_ingest_keeps_newest_good_versions_and_reruns_the_same(spark, sf_
         d.startswith("created_month=") for d in os.listdir(os.path.join(out, "current")) if not d.startswith(("_", "."))
     )
     assert all(r["email_norm"] != "" for r in first_rows)
+
+
+def test_an_empty_report_period_fails_and_keeps_the_current_copy(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="report-")
+    reports.publish_weekly_report(spark, sf_small, report_dir=root)
+    before = spark.read.json(os.path.join(root, "CURRENT")).first()["version"]
+    with pytest.raises(ValueError):
+        reports.publish_weekly_report(spark, sf_small, as_of="2020-01-01 00:00:00", report_dir=root)
+    assert spark.read.json(os.path.join(root, "CURRENT")).first()["version"] == before
