@@ -104,12 +104,15 @@ def briefing_context(current: DataFrame, messages: DataFrame, analyses: DataFram
     first_open = (
         open_t.withColumn("tr", F.row_number().over(w_new)).filter(F.col("tr") <= open_msgs).select("email", "ticket_id", "tr")
     )
-    m = messages.dropDuplicates(["message_id"]).select("message_id", "ticket_id", "ts").join(first_open, "ticket_id")
+    # Redelivered copies of a message share its time and id, so they share a dense rank: the cap
+    # counts distinct messages, and the copies are dropped in the capped list, not by a shuffle.
+    m = messages.select("message_id", "ticket_id", "ts").join(first_open, "ticket_id")
     wm = Window.partitionBy("ticket_id").orderBy(F.col("ts").desc(), F.col("message_id").desc())
     msgs = (
-        m.withColumn("r", F.row_number().over(wm)).filter(F.col("r") <= msgs_cap)
+        m.withColumn("r", F.dense_rank().over(wm)).filter(F.col("r") <= msgs_cap)
         .groupBy("email")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("tr", "ts", "message_id"))), lambda s: s["message_id"]).alias("message_ids"))
+        .agg(F.transform(F.array_sort(F.array_distinct(F.collect_list(F.struct("tr", "ts", "message_id")))),
+                         lambda s: s["message_id"]).alias("message_ids"))
     )
     empty_long = F.array().cast("array<bigint>")
     return tickets.join(ana, "email", "left").join(msgs, "email", "left").select(
