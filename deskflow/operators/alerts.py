@@ -70,8 +70,11 @@ def not_yet_sent(rows: DataFrame, ledger: DataFrame, keys: list[str]) -> DataFra
 
 
 def escalations(events: DataFrame) -> DataFrame:
-    """Each ticket's latest ``escalated`` event: ``(ticket_id, escalated_at, escalator_email)``."""
-    e = L.distinct_events(events.filter(F.col("action") == "escalated"))
+    """Each ticket's latest ``escalated`` event: ``(ticket_id, escalated_at, escalator_email)``.
+
+    Redelivered copies of an event are identical, so the grouped max needs no de-duplication first.
+    """
+    e = events.filter(F.col("action") == "escalated")
     last = F.max(F.struct("created_at", "event_id", F.lower(C.utrim("actor_email")).alias("who"))).alias("e")
     return e.groupBy("ticket_id").agg(last).select(
         "ticket_id", F.col("e.created_at").alias("escalated_at"), F.col("e.who").alias("escalator_email")

@@ -72,7 +72,8 @@ def _fact_rows(current: DataFrame, events: DataFrame, messages: DataFrame, tz: s
         recent_events = events.filter(F.col("created_at") >= since)
     else:
         recent_events = events
-    ev = L.distinct_events(events.filter(F.col("action") == "escalated"))
+    # Only the first escalation time is taken, so redelivered copies need no de-duplication.
+    ev = events.filter(F.col("action") == "escalated")
     recent = L.distinct_events(recent_events.filter(F.col("action").isin("status_changed", "csat_rated")))
     value = C.json_string("new_value")
     # Only minimums and existence are taken from messages, so copies need not be dropped.
