@@ -82,15 +82,13 @@ def escalations(events: DataFrame) -> DataFrame:
 
 
 def agent_directory(agents: DataFrame) -> DataFrame:
-    """Agents keyed by normalized email with display name and chat id (a small, fixed dimension)."""
-    return F.broadcast(
-        agents.select(
-            C.norm_email("email").alias("agent_email"),
-            C.agent_name("first_name", "last_name").alias("agent_name"),
-            "first_name",
-            "chat_user_id",
-        ).dropDuplicates(["agent_email"])
-    )
+    """Agents keyed by normalized email with display name and chat id (adaptive execution broadcasts it once measured)."""
+    return agents.select(
+        C.norm_email("email").alias("agent_email"),
+        C.agent_name("first_name", "last_name").alias("agent_name"),
+        "first_name",
+        "chat_user_id",
+    ).dropDuplicates(["agent_email"])
 
 
 def hygiene_violations(current: DataFrame, events: DataFrame, messages: DataFrame, agents: DataFrame, as_of: str,
