@@ -51,3 +51,14 @@ def test_first_run_sends_nothing_and_seeds_every_candidate(spark, sf_small):
     second = bookings.booking_alerts(spark, sf_small, as_of=when, delivered_path=os.path.join(d, "run1", "delivered"),
                                      out_dir=os.path.join(d, "run2"))
     assert second.count() == 0
+
+
+def test_delivered_state_forgets_calls_six_hours_after_they_start(spark):
+    schema = "uri string, start_time timestamp, kind string"
+    # Made-up delivered entries around the six-hour mark before 2026-01-01 12:00 UTC.
+    old = spark.createDataFrame([("gone", dt.datetime(2026, 1, 1, 6, 0), "booked"),
+                                 ("kept", dt.datetime(2026, 1, 1, 6, 0, 1), "booked")], schema)
+    sent = spark.createDataFrame([("new", dt.datetime(2026, 1, 2, 9, 0), "reminder"),
+                                  ("kept", dt.datetime(2026, 1, 1, 6, 0, 1), "booked")], schema)
+    state = BK.next_delivered_state(old, sent, "2026-01-01 12:00:00", first_run=False)
+    assert sorted((r["uri"], r["kind"]) for r in state.collect()) == [("kept", "booked"), ("new", "reminder")]
