@@ -1,0 +1,33 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskflow.sources.tables import shared_dir
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """`node` and `component`, the smallest node reachable, for every node of the edges (a, b).
+
+    Each round hangs a node's larger neighbours on its smallest one and then all its smaller neighbours
+    on the smallest of them. The edge count never grows, the number of rounds grows with the logarithm
+    of the longest path, and a hub with very many edges is handled by joins alone. Loops and nulls are ignored.
+    """
+    shared_dir(edges.sparkSession)
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        new_state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if new_state == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        state = new_state
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        links = small.union(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
