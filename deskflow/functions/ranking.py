@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskflow.sources.tables import shared_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number rows 1.. in ``order`` across the whole DataFrame.
 
     A plain ``row_number()`` over an unpartitioned window moves every row into a
     single task. Here the rows are range-partitioned on the order, numbered within
-    each range, and shifted by the sizes of the ranges before them (one small row
-    per range, broadcast). ``order`` must make rows unique for a stable result.
+    each range, and shifted by the sizes of the ranges before them. The numbered
+    ranges are checkpointed: Spark samples range boundaries anew each time it
+    evaluates them, and sizes must belong to the same ranges as the rows.
+    ``order`` must make rows unique for a stable result.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    within = Window.partitionBy("_range").orderBy(*order)
-    numbered = ranged.withColumn("_pos", F.row_number().over(within))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_range", "_offset")
+    numbered = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("_range").agg(F.max("_pos").alias("_n"))  # one row per range
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(F.broadcast(offsets), "_range")
+        numbered.join(offsets, "_range")
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
         .drop("_range", "_pos", "_offset")
     )

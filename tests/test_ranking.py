@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskflow.functions.ranking import group_row_number
+from deskflow.functions.ranking import global_row_number, group_row_number
 from deskflow.plans import reports
 
 
@@ -39,3 +39,12 @@ def test_statement_pages_hold_every_payment_once(spark, sf_small):
     assert expected
     for key, n in expected.items():
         assert sorted(lines.get(key, [])) == list(range(1, n + 1)), key
+
+
+def test_global_ranks_stay_complete_on_a_large_table(spark):
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("key"), "id")
+    ranked = global_row_number(df, [F.col("key"), F.col("id")], "n", partitions=40)
+    previous = F.lag("key").over(Window.partitionBy(F.floor(F.col("n") / 50_000)).orderBy("n"))
+    steps = ranked.withColumn("before", previous)
+    got = steps.agg(F.countDistinct("n"), F.min("n"), F.max("n"), F.count_if(F.col("before") > F.col("key"))).first()
+    assert tuple(got) == (1_000_000, 1, 1_000_000, 0)
