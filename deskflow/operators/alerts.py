@@ -226,7 +226,7 @@ def attach_threads(alerts: DataFrame, threads: DataFrame, day_col: str = "day",
         F.col(key_col).alias("_k"),
     )
     firsts = alerts.groupBy(day_col, "channel").agg(F.min(key).getField("_k").alias("first_key"))
-    stored = threads.select(F.col("day").alias(day_col), "channel", F.col("thread_key").alias("stored_key"))
+    stored = threads.groupBy(F.col("day").alias(day_col), "channel").agg(F.min_by("thread_key", "created_at").alias("stored_key"))
     return (
         alerts.join(firsts, [day_col, "channel"])
         .join(stored, [day_col, "channel"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
 
-BOOKING_COLUMNS = ["event_type", "status", "start_time", "end_time", "location", "event_memberships", "invitees"]
+BOOKING_COLUMNS = ["start_time", "end_time", "event_type", "status", "location", "event_memberships", "invitees"]
 
 
 def current_bookings(bookings: DataFrame) -> DataFrame:

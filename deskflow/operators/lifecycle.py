@@ -25,20 +25,22 @@ def latest_tickets(versions: DataFrame, as_of_col=None, columns: list[str] | Non
     the map side before the shuffle and again after it, and through which the
     optimizer prunes columns: callers that use a few columns read only those.
     Distinct versions tied on the newest ``source_timestamp`` are equally
-    current; any one of them is returned. ``as_of_col`` optionally limits the
+    current. The short columns decide between them, so that every branch of a plan
+    and every run picks the same one; the long subject only decides where it is read. ``as_of_col`` optionally limits the
     versions to those at or before an instant (a Column); ``columns`` narrows the
     output (``ticket_id`` and ``source_timestamp`` are always kept).
     """
     keep = [c for c in VERSION_COLUMNS if columns is None or c in columns or c in ("ticket_id", "source_timestamp")]
     if as_of_col is not None:
         versions = versions.filter(F.col("source_timestamp") <= as_of_col)
-    w = Window.partitionBy("ticket_id").orderBy(F.col("source_timestamp").desc())
+    ties = [c for c in VERSION_COLUMNS if c not in ("ticket_id", "source_timestamp", "subject")]
+    order = [F.col("source_timestamp").desc(), F.xxhash64(*ties), *(["subject"] if "subject" in keep else [])]
+    w = Window.partitionBy("ticket_id").orderBy(*order)
     return (
         versions.filter(F.col("ticket_id").isNotNull())
-        .select(*keep)
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
-        .drop("_rn")
+        .select(*keep)
     )
 
 
@@ -142,22 +144,18 @@ def active_time_per_ticket(current: DataFrame, events: DataFrame) -> DataFrame:
     return ticket_lifecycle(current, events).select("ticket_id", "open_secs", "final_status")
 
 
-def resolution_percentiles(current: DataFrame, events: DataFrame, approx: bool = False) -> DataFrame:
+def resolution_percentiles(current: DataFrame, events: DataFrame) -> DataFrame:
     """Per customer with a finally closed ticket: p50 and p75 of active open seconds, and labels.
 
     Exact, linearly interpolated percentiles (``percentile``); its aggregation buffer
     keeps a value -> count map that is merged map-side, so memory grows with
-    distinct durations, not rows. ``approx`` swaps in ``percentile_approx`` for
-    customers with very many closed tickets.
+    distinct durations, not rows.
     """
     closed = (
         ticket_lifecycle(current, events)
         .filter((F.col("final_status") == "CLOSED") & F.col("email").isNotNull())
     )
-    if approx:
-        pct = F.percentile_approx("open_secs", F.array(F.lit(0.5), F.lit(0.75)), 100000)
-    else:
-        pct = F.percentile(F.col("open_secs"), F.array(F.lit(0.5), F.lit(0.75)))
+    pct = F.percentile(F.col("open_secs"), F.array(F.lit(0.5), F.lit(0.75)))
     return (
         closed.groupBy("email")
         .agg(F.count(F.lit(1)).alias("closed_tickets"), pct.alias("p"))

@@ -83,7 +83,7 @@ def booking_alert_text(rows: DataFrame, tz: str = "Asia/Kolkata") -> DataFrame:
         F.concat(F.lit("Host: "), F.coalesce("host_mention", "host_email", F.lit("someone"))),
         F.concat(F.lit("Invitee: "), F.coalesce("invitee_name", F.lit("-")), F.lit(" <"), F.coalesce("invitee_email", F.lit("-")), F.lit(">")),
         F.when(F.col("job_id").isNotNull(), F.concat(F.lit("Job id: "), F.col("job_id"))),
-        F.when(F.col("issue").isNotNull(), F.concat(F.lit("Issue: "), cut("issue", 300))),
+        F.when(F.col("issue").isNotNull(), F.concat(F.lit("Issue: "), F.col("issue"))),
         F.when(F.col("join_url").isNotNull(), F.concat(F.lit("Link: "), F.col("join_url"))),
     )
     return rows.withColumn("text", text)

@@ -33,6 +33,13 @@ def classify_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def human_transcripts(classified: DataFrame) -> DataFrame:
+    """``ticket_id, human_text``: every human reply of a ticket in order, whole, one per line."""
+    replies = classified.filter(F.col("kind") == "human").dropDuplicates(["ticket_id", "ts", "message_id"])
+    ordered = F.array_sort(F.collect_list(F.struct("ts", "message_id", "text")))
+    return replies.groupBy("ticket_id").agg(F.array_join(F.transform(ordered, lambda r: r["text"]), "\n").alias("human_text"))
+
+
 def reply_summary(classified: DataFrame, cap: int = HUMAN_TEXT_CHARS) -> DataFrame:
     """Per ticket: message count, whether a human replied, and human replies in order, cut to ``cap``.
 

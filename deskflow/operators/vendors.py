@@ -70,7 +70,10 @@ def previous_month_bounds(as_of: str, tz: str):
 
 
 def vendor_payments(vendors: DataFrame, accounts: DataFrame, payments: DataFrame, as_of: str, tz: str) -> DataFrame:
-    """Each vendor's successful incoming payments in the previous local month; vendors without any kept."""
+    """Each vendor's successful incoming payments in the previous local month.
+
+    A vendor none of whose accounts was paid keeps one row without an account or payment.
+    """
     start, end, _ = previous_month_bounds(as_of, tz)
     users = accounts.select(C.norm_email("email").alias("account_email"), "user_id")
     pays = payments.filter(
@@ -78,8 +81,7 @@ def vendor_payments(vendors: DataFrame, accounts: DataFrame, payments: DataFrame
         & (F.col("created_at") >= start) & (F.col("created_at") < end)
     ).select("user_id", "payment_id", "created_at", "amount", "currency", "reference_id")
     return (
-        vendors.join(users, "account_email", "left")
-        .join(pays, "user_id", "left")
+        vendors.join(users.join(pays, "user_id"), "account_email", "left")
         .select("account_email", "vendor", "user_id", "payment_id", "created_at", "amount", "currency", "reference_id")
     )
 

@@ -1,8 +1,8 @@
 """Alerting jobs: SOS, escalation hygiene, radio silence, delivery bookkeeping: ``fn(spark, tables_dir)``.
 
 A job that alerts runs ``qualify → drop what the ledger already holds → attach
-threads → write outbox``; the ledger only grows when receipts confirm delivery
-(:func:`deliver`). State folders (ledgers, threads, cooldowns) are parameters;
+threads → write outbox``; the ledger and the day's threads only grow when receipts confirm
+delivery (``record_deliveries`` over the run's folder). State folders (ledgers, threads, cooldowns) are parameters;
 when omitted the job starts from empty state in a fresh folder under the
 session's shared checkpoint folder.
 """
@@ -51,7 +51,7 @@ def production_sos_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF
                           threads_path: str | None = None, channel: str = "sos", out_dir: str | None = None) -> DataFrame:
     """SOS alerts not yet in the ledger, threaded per local tagged date and written to the outbox.
 
-    The ledger is appended by :func:`deliver` once receipts confirm the posts.
+    ``record_deliveries`` appends the ledger and the threads once receipts confirm the posts.
     """
     t, cur = _cur(spark, base_dir)
     alerts = A.urgent_tickets(cur, t.ticket_events, as_of, lookback_min, tag, tz)
@@ -66,14 +66,17 @@ def production_sos_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF
         M.sos_alert_text(written), F.concat(F.lit("sos:"), F.col("ticket_id")), "channel", "thread_key", "opens_thread"
     )
     outbox.write.mode("overwrite").parquet(os.path.join(out, "outbox"))
-    written.filter("opens_thread").select(
-        "day", "channel", "thread_key", C.ts_lit(as_of).alias("created_at")
-    ).write.mode("overwrite").parquet(os.path.join(out, "new_threads"))
+    keyed = written.withColumn("message_key", F.concat(F.lit("sos:"), F.col("ticket_id"))).withColumn("pinged_at", C.ts_lit(as_of))
+    D.write_run_state(out, keyed.select("message_key", *S.SOS_LEDGER.names), _new_threads(keyed))
     return written.select(
         "ticket_id", "num", "subject", "level", "status", "weekly_visitors", "tagged_at", "tagged_date", "mins_since_tagged"
     )
 
 
+def _new_threads(keyed: DataFrame) -> DataFrame:
+    return keyed.filter("opens_thread").select("message_key", "day", "channel", "thread_key", F.col("pinged_at").alias("created_at"))
+
+
 def attach_threads(spark: SparkSession, base_dir: str, as_of: str = AS_OF, channel: str = "sos",
                    threads_path: str | None = None, tz: str = TZ) -> DataFrame:
     """Thread per local tagged day for every qualifying SOS ticket; the first alert of a day opens it."""
@@ -129,6 +132,8 @@ def escalation_hygiene_alerts(spark: SparkSession, base_dir: str, as_of: str = A
     D.outbox_rows(
         M.hygiene_alert_text(written), F.concat(F.lit("hygiene:"), F.col("ticket_id")), "channel", "thread_key", "opens_thread"
     ).write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    keyed = written.withColumn("message_key", F.concat(F.lit("hygiene:"), F.col("ticket_id"))).withColumn("pinged_at", C.ts_lit(as_of))
+    D.write_run_state(out, keyed.select("message_key", *S.HYGIENE_LEDGER.names), _new_threads(keyed))
     return written.select(
         "ticket_id", "num", "escalator_email", "escalated_at", "esc_date", "team_done", "link_done", "reply_done", "missing"
     )
@@ -152,8 +157,9 @@ def silent_customers(spark: SparkSession, base_dir: str, as_of: str = AS_OF, hou
 
 
 def radio_silence_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF, hours: int = 24, min_open: int = 3,
-                         cooldown_hours: int = 2, cooldown_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Silent customers outside their cooldown; writes the digest messages and the next cooldown state."""
+                         cooldown_hours: int = 2, cooldown_path: str | None = None, threads_path: str | None = None,
+                         channel: str = "radio-silence", out_dir: str | None = None) -> DataFrame:
+    """Silent customers outside their cooldown; writes the digests to the day's thread and the next cooldown state."""
     t, cur = _cur(spark, base_dir)
     silent = A.silent_customers(cur, t.ticket_messages, t.accounts, as_of, hours, min_open)
     cooldown = read_state(spark, cooldown_path, S.COOLDOWN)
@@ -162,9 +168,15 @@ def radio_silence_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
     alerted.write.mode("overwrite").parquet(os.path.join(out, "alerts"))
     written = spark.read.parquet(os.path.join(out, "alerts"))
     lists = A.customer_ticket_lists(written, min_open=min_open)
-    M.silence_digest(lists, written).withColumn("day", C.local_date(C.ts_lit(as_of), TZ)).write.mode("overwrite").parquet(
-        os.path.join(out, "messages")
+    digests = M.silence_digest(lists, written).withColumn("day", C.local_date(C.ts_lit(as_of), TZ)).withColumn("channel", F.lit(channel))
+    threaded = A.attach_threads(digests, read_state(spark, threads_path, S.THREADS), order_cols=["email"], key_col="email")
+    keyed = threaded.withColumn("pinged_at", C.ts_lit(as_of)).withColumn(
+        "message_key", F.concat_ws(":", F.lit("silence"), "email", F.unix_seconds("pinged_at"))
     )
+    keyed.write.mode("overwrite").parquet(os.path.join(out, "messages"))
+    sent = spark.read.parquet(os.path.join(out, "messages"))
+    D.outbox_rows(sent, "message_key", "channel", "thread_key", "opens_thread").write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    D.write_run_state(out, sent.select("message_key", "email", F.col("pinged_at").alias("last_alert")), _new_threads(sent))
     A.next_cooldown_state(cooldown, written, as_of, cooldown_hours).write.mode("overwrite").parquet(os.path.join(out, "cooldown"))
     return written.select(
         "email", "ticket_id", "num", "level", "hours_silent", "is_silent", "open_count", "user_multi_open", "ltv"

@@ -22,6 +22,11 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return BK.current_bookings(Tables(spark, base_dir).bookings)
 
 
+def _message_key():
+    """A rescheduled call gets messages of its own."""
+    return F.concat_ws(":", F.lit("booking"), "kind", "uri", F.unix_seconds("start_time"))
+
+
 def due_bookings(spark: SparkSession, base_dir: str, event_type: str = EVENT_TYPE, as_of: str = "2025-12-01 00:00:00",
                  lead_min: int = 60) -> DataFrame:
     return BK.due_bookings(_current(spark, base_dir), event_type, as_of, lead_min).select("uri", "start_time", "mins_to_start")
@@ -44,7 +49,8 @@ def booking_alerts(spark: SparkSession, base_dir: str, event_type: str = EVENT_T
 
     With a ``delivered_path`` that does not exist yet (a first run), every current
     candidate is recorded as delivered and nothing is sent. The delivered state
-    written by a run is the input of the next; entries end 6 h after the start.
+    written by a run is the input of the next, after ``record_deliveries`` has added
+    the alerts that arrived; entries end 6 h after the start.
     """
     cur = _current(spark, base_dir)
     delivered = read_state(spark, delivered_path, S.DELIVERED_BOOKINGS)
@@ -60,9 +66,10 @@ def booking_alerts(spark: SparkSession, base_dir: str, event_type: str = EVENT_T
                      "host_email", "left")
     ).withColumn("channel", F.lit(channel))
     D.outbox_rows(
-        texts, F.concat_ws(":", F.lit("booking"), F.col("kind"), F.col("uri")), "channel",
+        texts, _message_key(), "channel",
         F.concat_ws(":", F.col("kind"), F.col("uri")), F.lit(True),
     ).write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    D.write_run_state(out, to_send.select(_message_key().alias("message_key"), *S.DELIVERED_BOOKINGS.names))
     silent = written.filter(F.col("internal")) if not first_run else written
     BK.next_delivered_state(delivered, silent, as_of, first_run=False).write.mode("overwrite").parquet(
         os.path.join(out, "delivered")

@@ -24,17 +24,17 @@ def alert_messages(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> Da
     """``(kind, key, text)``: one message per SOS, hygiene, booking, submission and ticket-change alert."""
     t = Tables(spark, base_dir)
     cur = L.latest_tickets(t.ticket_versions)
-    sos = M.sos_alert_text(A.urgent_tickets(cur, t.ticket_events, as_of, None).fillna({"mins_since_tagged": 0})).select(
+    sos = M.sos_alert_text(A.urgent_tickets(cur, t.ticket_events, as_of)).select(
         F.lit("sos").alias("kind"), F.col("ticket_id").alias("key"), "text"
     )
-    v = A.hygiene_violations(cur, t.ticket_events, t.ticket_messages, t.agents, as_of, 60, 24 * 120)
+    v = A.hygiene_violations(cur, t.ticket_events, t.ticket_messages, t.agents, as_of)
     mention = F.coalesce(F.when(~C.is_blank("chat_user_id"), F.concat(F.lit("<@"), F.col("chat_user_id"), F.lit(">"))),
                          F.col("first_name"), F.col("escalator_email"), F.lit("someone"))
     hygiene = M.hygiene_alert_text(v.withColumn("mention", mention)).select(
         F.lit("hygiene").alias("kind"), F.col("ticket_id").alias("key"), "text"
     )
     bcur = BK.current_bookings(t.bookings)
-    cand = BK.booking_candidates(bcur, "launch-partner-call", "2025-09-01 00:00:00", 60)
+    cand = BK.booking_candidates(bcur, "launch-partner-call", as_of)
     booking = M.booking_alert_text(cand.withColumn("host_mention", F.lit(None).cast("string"))).select(
         F.lit("booking").alias("kind"), F.concat_ws(":", "kind", "uri").alias("key"), "text"
     )

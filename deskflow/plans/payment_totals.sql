@@ -11,8 +11,8 @@ WITH v AS (
   SELECT * FROM payments WHERE direction = 'in' AND status = 'succeeded'
     AND created_at >= TIMESTAMPTZ '2025-11-30 18:30:00+00' AND created_at < TIMESTAMPTZ '2025-12-31 18:30:00+00'
 ), vp AS (
-  SELECT v.account_email, v.vendor, p.payment_id, p.amount, p.currency
-  FROM v LEFT JOIN u USING (account_email) LEFT JOIN p ON p.user_id = u.user_id
+  SELECT v.account_email, v.vendor, paid.payment_id, paid.amount, paid.currency
+  FROM v LEFT JOIN (SELECT u.account_email, p.* FROM u JOIN p USING (user_id)) paid USING (account_email)
 )
 SELECT account_email, vendor, CASE WHEN payment_id IS NOT NULL THEN currency END AS currency,
        count(payment_id) AS n_payments, CAST(coalesce(sum(coalesce(amount, 0)) FILTER (WHERE payment_id IS NOT NULL), 0) AS DECIMAL(28, 2)) AS total

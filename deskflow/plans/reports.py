@@ -14,7 +14,7 @@ from deskflow.operators import lifecycle as L
 from deskflow.operators import messages as M
 from deskflow.operators import vendors as V
 from deskflow.sources import schemas as S
-from deskflow.sources.tables import Tables, exists, read_state, run_dir, shared_dir
+from deskflow.sources.tables import Tables, read_state, run_dir, shared_dir
 
 AS_OF = "2026-01-01 00:00:00"
 TZ = "Asia/Kolkata"
@@ -99,7 +99,7 @@ def payment_totals(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: s
 
 
 def vendor_statements(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: str = TZ,
-                      ledger_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+                      ledger_path: str | None = None, channel: str = "vendor-statements", out_dir: str | None = None) -> DataFrame:
     """Last month's totals per recurring vendor and currency, skipping (email, period) already in the ledger."""
     t = Tables(spark, base_dir)
     vp = V.vendor_payments(V.recurring_vendors(t.vendor_forms), t.accounts, t.payments, as_of, tz)
@@ -114,7 +114,14 @@ def vendor_statements(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz
     written = spark.read.parquet(os.path.join(out, "statements"))
     msgs = M.vendor_statement_text(vp.join(written.select("account_email", "vendor").distinct(), ["account_email", "vendor"], "left_semi"),
                                    written)
-    msgs.write.mode("overwrite").parquet(os.path.join(out, "messages"))
+    key = F.concat_ws(":", F.lit("statement"), "period", "account_email", "vendor", "page")
+    msgs.withColumn("message_key", key).withColumn("channel", F.lit(channel)).write.mode("overwrite").parquet(os.path.join(out, "messages"))
+    sent = spark.read.parquet(os.path.join(out, "messages"))
+    thread = F.concat_ws(":", "period", "account_email", "vendor")
+    D.outbox_rows(sent, "message_key", "channel", thread, F.col("page") == 0).write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    counts = written.groupBy("account_email", "vendor").agg(F.sum("n_payments").alias("n_payments"))
+    keyed = sent.join(counts, ["account_email", "vendor"]).withColumn("email", F.col("account_email")).withColumn("pinged_at", C.ts_lit(as_of))
+    D.write_run_state(out, keyed.select("message_key", *S.STATEMENT_LEDGER.names))
     return written.select("account_email", "vendor", "period", "currency", "n_payments", "total")
 
 
@@ -141,9 +148,8 @@ def vendor_onboarding_alerts(spark: SparkSession, base_dir: str, as_of: str = AS
     D.outbox_rows(M.submission_alert_text(written).withColumn("channel", F.lit(channel)),
                   F.concat(F.lit("vendor:"), F.col("row_key")), "channel", F.col("row_key"), F.lit(True)).write.mode(
         "overwrite").parquet(os.path.join(out, "outbox"))
-    written.select("row_key", "ts_raw", "vendor", C.ts_lit(as_of).alias("pinged_at")).write.mode("overwrite").parquet(
-        os.path.join(out, "ledger_rows")
-    )
+    keyed = written.withColumn("message_key", F.concat(F.lit("vendor:"), F.col("row_key"))).withColumn("pinged_at", C.ts_lit(as_of))
+    D.write_run_state(out, keyed.select("message_key", *S.SUBMISSION_LEDGER.names))
     return written
 
 
@@ -151,8 +157,3 @@ def submission_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     form = V.form_as_strings(Tables(spark, base_dir).vendor_forms)
     return V.submission_audit(V.keyed_submissions(form))
 
-
-def append_ledger(spark: SparkSession, rows_path: str, ledger_path: str) -> None:
-    """Append delivered ledger rows (written by a run) to the ledger table."""
-    if exists(spark, rows_path):
-        spark.read.parquet(rows_path).write.mode("append").parquet(ledger_path)

@@ -23,8 +23,8 @@ def parse_narratives(spark: SparkSession, base_dir: str, keys: list[str] | None
 
 def scrub_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Human reply transcripts per ticket cleaned for quoting: bullets, no lines naming a user address."""
-    summary = TX.reply_summary(TX.classify_messages(Tables(spark, base_dir).ticket_messages, dedupe=False))
-    reports = summary.filter(F.col("human_text").isNotNull()).select("ticket_id", F.col("human_text").alias("report"))
+    transcripts = TX.human_transcripts(TX.classify_messages(Tables(spark, base_dir).ticket_messages, dedupe=False))
+    reports = transcripts.select("ticket_id", F.col("human_text").alias("report"))
     return TX.scrub_reports(reports).select("ticket_id", "scrubbed")
 
 
@@ -35,7 +35,8 @@ def enrich_text(spark: SparkSession, base_dir: str, fn=None) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     cur = L.latest_tickets(t.ticket_versions).select("ticket_id", "subject")
-    summary = TX.reply_summary(TX.classify_messages(t.ticket_messages, dedupe=False)).select("ticket_id", "human_text")
+    messages = TX.classify_messages(t.ticket_messages, dedupe=False)
+    summary = TX.reply_summary(messages, EN.MAX_CONTEXT_CHARS).select("ticket_id", "human_text")
     rows = cur.join(summary, "ticket_id", "left").withColumn(
         "fallback", F.coalesce(F.col("subject"), F.lit(FALLBACK_SENTENCE))
     )

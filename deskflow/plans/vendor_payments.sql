@@ -11,5 +11,5 @@ WITH v AS (
   SELECT * FROM payments WHERE direction = 'in' AND status = 'succeeded'
     AND created_at >= TIMESTAMPTZ '2025-11-30 18:30:00+00' AND created_at < TIMESTAMPTZ '2025-12-31 18:30:00+00'
 )
-SELECT v.account_email, v.vendor, u.user_id, p.payment_id, p.created_at, p.amount, p.currency, p.reference_id
-FROM v LEFT JOIN u USING (account_email) LEFT JOIN p ON p.user_id = u.user_id
+SELECT v.account_email, v.vendor, paid.user_id, paid.payment_id, paid.created_at, paid.amount, paid.currency, paid.reference_id
+FROM v LEFT JOIN (SELECT u.account_email, p.* FROM u JOIN p USING (user_id)) paid USING (account_email)
