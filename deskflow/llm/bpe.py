@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from tokenizers.pre_tokenizers import ByteLevel
 
 from deskflow.llm.words import Block, add_columns, blocks, span_hashes
+from deskflow.sources.tables import shared_dir
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 NO_RANK = np.int64(1 << 60)
@@ -384,13 +385,21 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def publish_lexicon(documents: DataFrame, tokenizer_path: str, size: int = 100_000, text: str = "text") -> str:
-    """Compile the `size` most frequent words of the documents and send the file to all executors; returns its name there."""
-    frequent = word_counts(documents, text).orderBy(F.desc("n"), "word").limit(size).collect()
+def frequent_words(documents: DataFrame, text: str = "text", rarity: int = 500_000) -> list[bytes]:
+    """The words that make up one in `rarity` of all words or more. There can be no more than `rarity` of them."""
+    shared_dir(documents.sparkSession)
+    counts = word_counts(documents, text).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [bytes(row.word) for row in counts.where(F.col("n") * rarity >= total).select("word").toLocalIterator()]
+
+
+def publish_lexicon(documents: DataFrame, tokenizer_path: str, text: str = "text") -> str:
+    """Compile the documents' frequent words and send the file to all executors; returns its name there."""
+    frequent = frequent_words(documents, text)
     spark = documents.sparkSession
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = os.path.join(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), name)
-    Lexicon.build([bytes(row.word) for row in frequent], vocabulary(tokenizer_path)).save(path)
+    Lexicon.build(frequent, vocabulary(tokenizer_path)).save(path)
     spark.sparkContext.addFile(path)
     return name
 
