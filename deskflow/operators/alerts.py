@@ -46,12 +46,12 @@ def urgent_tickets(current: DataFrame, events: DataFrame, as_of: str, lookback_m
         & unassigned()
         & status.isin("OPEN", "PENDING")
     ).withColumn("status", status)
-    tags = latest_tag_events(events, tag)
     if lookback_min is None:
-        t = t.join(tags, "ticket_id", "left")
+        t = t.join(latest_tag_events(events, tag), "ticket_id", "left")
     else:
-        window_start = now - F.make_interval(mins=F.lit(lookback_min))
-        t = t.join(tags.filter((F.col("tagged_at") >= window_start) & (F.col("tagged_at") <= now)), "ticket_id")
+        # Events before the window cannot be the latest one in it, so the scan skips them.
+        recent = events.filter(F.col("created_at") >= now - F.make_interval(mins=F.lit(lookback_min)))
+        t = t.join(latest_tag_events(recent, tag).filter(F.col("tagged_at") <= now), "ticket_id")
     return (
         t.withColumn("tagged_date", C.local_date("tagged_at", tz))
         .withColumn("tagged_local", F.date_format(C.local_ts("tagged_at", tz), "yyyy-MM-dd HH:mm"))
@@ -98,14 +98,15 @@ def hygiene_violations(current: DataFrame, events: DataFrame, messages: DataFram
     ``missing`` lists the failed checks in the order team, link, reply.
     """
     now = C.ts_lit(as_of)
-    esc = escalations(events).filter(
-        (F.col("escalated_at") >= now - F.make_interval(hours=F.lit(window_hours)))
-        & (F.col("escalated_at") <= now - F.make_interval(mins=F.lit(sla_min)))
+    window_start = now - F.make_interval(hours=F.lit(window_hours))
+    esc = escalations(events.filter(F.col("created_at") >= window_start)).filter(
+        F.col("escalated_at") <= now - F.make_interval(mins=F.lit(sla_min))
     )
     esc = esc.join(agent_directory(agents), esc.escalator_email == F.col("agent_email"), "left").drop("agent_email")
     t = current.select("ticket_id", "num", "team_id", "chat_link").join(esc, "ticket_id")
     link = F.lower(C.utrim("chat_link"))
-    out_msgs = messages.filter((F.col("type") == "message") & (F.col("direction") == "out")).select(
+    replies = (F.col("type") == "message") & (F.col("direction") == "out") & (F.col("ts") >= window_start)
+    out_msgs = messages.filter(replies).select(
         F.col("ticket_id").alias("m_ticket"), F.col("ts").alias("m_ts"), F.col("author").alias("m_author")
     )
     replied = t.join(
