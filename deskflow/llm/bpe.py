@@ -37,6 +37,7 @@ from deskflow.sources.tables import shared_dir
 LETTER, NUMBER, SPACE, OTHER = range(4)
 NO_RANK = np.int64(1 << 60)
 LONG_WORD = 512
+DECODE_ROWS = 256
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -426,7 +427,7 @@ def decode(tokens: DataFrame, tokenizer_path: str, text: str = "text") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(tokenizer_path)
-        for batch in batches:
+        for batch in (b.slice(start, DECODE_ROWS) for b in batches for start in range(0, b.num_rows, DECODE_ROWS)):
             texts = []
             for value in batch.column(at):
                 ids = np.frombuffer(value.as_buffer(), "<u4") if value.is_valid else np.zeros(0, "<u4")

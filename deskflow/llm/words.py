@@ -2,7 +2,7 @@
 
 Tasks receive Arrow batches. Their text column is one run of bytes with offsets, so words, word
 hashes and word windows of a few hundred texts come from a handful of numpy calls, without a
-Python object per word. Blocks are about a megabyte, so memory does not follow the batch size;
+Python object per word. Blocks are half a megabyte, so memory does not follow the batch size;
 a longer text makes a block of its own.
 """
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
