@@ -131,6 +131,14 @@ def briefing_context(current: DataFrame, messages: DataFrame, analyses: DataFram
     )
 
 
+def briefing_prompts(context: DataFrame, classified: DataFrame) -> DataFrame:
+    """``email, context``: the previews of the messages that a customer's context lists, oldest first, one per line."""
+    listed = context.select("email", F.explode("message_ids").alias("message_id"))
+    lines = classified.select("message_id", "ts", F.concat_ws(": ", "kind", "preview").alias("line"))
+    rows = listed.join(lines, "message_id").groupBy("email").agg(F.array_sort(F.collect_set(F.struct("ts", "message_id", "line"))).alias("l"))
+    return rows.select("email", F.array_join(F.transform("l", lambda r: r["line"]), "\n").alias("context"))
+
+
 def _newest_first_ids(tickets: DataFrame, name: str) -> DataFrame:
     key = F.struct((F.lit(0) - F.unix_micros("created_at")).alias("k"), F.col("ticket_id"))
     return tickets.groupBy("email").agg(

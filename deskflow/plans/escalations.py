@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.functions import enrich as EN
 from deskflow.operators import customers as CU
 from deskflow.operators import escalations as E
 from deskflow.operators import lifecycle as L
@@ -22,6 +23,7 @@ from deskflow.sources.tables import Tables, read_state, run_dir
 
 AS_OF = "2026-01-01 00:00:00"
 BASELINE_AT = "2025-12-01 00:00:00"
+NARRATIVE_KEYS = ["summary", "timeline", "impact", "root_cause", "next_steps"]
 
 
 def _chat(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,10 +115,16 @@ def update_tracker(spark: SparkSession, base_dir: str, tracker_path: str | None
 
 
 def escalation_change_tracking(spark: SparkSession, base_dir: str, baseline_at: str = BASELINE_AT, as_of: str = AS_OF,
-                               out_dir: str | None = None) -> DataFrame:
-    """Changes for tracked customers against the stored baseline; writes the folded baseline and messages."""
+                               baseline_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Changes for tracked customers against the stored baseline; writes the folded baseline and messages.
+
+    ``baseline_path`` is the ``baseline`` folder that the previous run wrote; without
+    one, the baseline is the state of all tickets at ``baseline_at``.
+    """
     versions = Tables(spark, base_dir).ticket_versions
     base, cur = L.baseline_and_current(versions, C.ts_lit(baseline_at), C.ts_lit(as_of))
+    if baseline_path:
+        base = spark.read.parquet(baseline_path).select("email", "ticket_id", "status_norm")
     tracked = base.select("email").distinct()
     changes = L.ticket_changes(base, cur, tracked)
     out = out_dir or run_dir(spark, "escalation_change_tracking")
@@ -137,8 +145,9 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
                          narrate=None, out_dir: str | None = None) -> DataFrame:
     """Triage new mails, brief each new customer in the mail's thread and register trackers.
 
-    ``narrate`` optionally adds narrative sections: a function from a DataFrame of
-    ``(email, context)`` to ``(email, summary, timeline, impact, root_cause, next_steps)``.
+    ``narrate`` optionally adds narrative sections: a text function that gets the
+    customer's recent messages and returns a JSON object with ``NARRATIVE_KEYS``.
+    Where it fails, the sections say so and the facts still stand.
     """
     t = Tables(spark, base_dir)
     cur = L.latest_tickets(t.ticket_versions)
@@ -151,7 +160,14 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
     triaged = spark.read.parquet(os.path.join(out, "triage"))
     briefed = triaged.filter(F.col("outcome") == "brief")
     facts = CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses, emails=briefed)
-    narratives = narrate(facts) if narrate else None
+    narratives = None
+    if narrate:
+        names = briefed.select(F.col("email").alias("_briefed")).distinct()
+        mine = cur.join(names, C.norm_email("email") == F.col("_briefed"), "left_semi")
+        context = TX.briefing_context(mine, t.ticket_messages, t.analyses)
+        prompts = TX.briefing_prompts(context, TX.classify_messages(t.ticket_messages, dedupe=False)).withColumn("fallback", F.lit("{}"))
+        responses = EN.enrich_text(prompts, narrate, "context", "fallback", "response").select("email", "response")
+        narratives = TX.parse_narratives(responses, "response", NARRATIVE_KEYS).select("email", *NARRATIVE_KEYS)
     texts = M.briefing_text(facts, narratives)
     notices = triaged.filter(F.col("outcome").isin("no_email", "no_account")).select(
         "channel", "ts", "email",
@@ -165,7 +181,10 @@ def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
 
 
 def briefing_commands(spark: SparkSession, base_dir: str, cursors_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Answer each new briefing command with the named customer's briefing in the command's thread."""
+    """Answer each new briefing command with the named customer's briefing in the command's thread.
+
+    The ``cursors`` folder that a run writes is the next run's ``cursors_path``.
+    """
     t = Tables(spark, base_dir)
     out = out_dir or run_dir(spark, "briefing_commands")
     # The commands feed both the facts and the replies: written once, read back by each.
@@ -183,4 +202,5 @@ def briefing_commands(spark: SparkSession, base_dir: str, cursors_path: str | No
         F.coalesce("text", F.lit("no matching account or tickets found")).alias("text"),
     )
     replies.write.mode("overwrite").parquet(os.path.join(out, "replies"))
+    E.advanced_cursors(cmds, read_state(spark, cursors_path, S.CURSORS)).write.mode("overwrite").parquet(os.path.join(out, "cursors"))
     return spark.read.parquet(os.path.join(out, "replies"))
