@@ -107,11 +107,6 @@ def change_alert_text(rows: DataFrame) -> DataFrame:
                                             F.lit(" (status: "), F.coalesce("status", F.lit("unknown")), F.lit(")")))
 
 
-def thread_heading(day_col: str, title: str) -> F.Column:
-    """Dated heading that opens a day's thread."""
-    return F.concat(F.lit(title + " — "), F.date_format(day_col, "EEE, d MMM yyyy"))
-
-
 def review_digest(ranked: DataFrame, channel: str) -> DataFrame:
     """Needs-review list as padded lines, oldest first; an empty list gives one all-clear message."""
     spark = ranked.sparkSession

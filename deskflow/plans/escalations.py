@@ -135,12 +135,6 @@ def escalation_change_tracking(spark: SparkSession, base_dir: str, baseline_at:
     return written.select("email", "ticket_id", "change", "status")
 
 
-def customer_facts_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    cur = L.latest_tickets(t.ticket_versions)
-    return CU.customer_facts(cur, t.ticket_events, t.accounts, t.signups, t.analyses)
-
-
 def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tracker_path: str | None = None,
                          narrate=None, out_dir: str | None = None) -> DataFrame:
     """Triage new mails, brief each new customer in the mail's thread and register trackers.

@@ -55,11 +55,6 @@ def read_state(spark: SparkSession, path: str | None, schema: T.StructType) -> D
     return spark.createDataFrame([], schema)
 
 
-def append_state(df: DataFrame, path: str) -> None:
-    """Append rows to a state table (one Parquet folder)."""
-    df.write.mode("append").parquet(path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
