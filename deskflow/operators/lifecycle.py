@@ -18,6 +18,11 @@ VERSION_COLUMNS = [
 ]
 
 
+def version_tie_break():
+    """Orders distinct versions that share a ``source_timestamp``, by all columns but the long subject."""
+    return F.xxhash64(*[c for c in VERSION_COLUMNS if c not in ("ticket_id", "source_timestamp", "subject")])
+
+
 def latest_tickets(versions: DataFrame, as_of_col=None, columns: list[str] | None = None) -> DataFrame:
     """Newest version of each ticket (greatest ``source_timestamp``).
 
@@ -33,8 +38,7 @@ def latest_tickets(versions: DataFrame, as_of_col=None, columns: list[str] | Non
     keep = [c for c in VERSION_COLUMNS if columns is None or c in columns or c in ("ticket_id", "source_timestamp")]
     if as_of_col is not None:
         versions = versions.filter(F.col("source_timestamp") <= as_of_col)
-    ties = [c for c in VERSION_COLUMNS if c not in ("ticket_id", "source_timestamp", "subject")]
-    order = [F.col("source_timestamp").desc(), F.xxhash64(*ties), *(["subject"] if "subject" in keep else [])]
+    order = [F.col("source_timestamp").desc(), version_tie_break(), *(["subject"] if "subject" in keep else [])]
     w = Window.partitionBy("ticket_id").orderBy(*order)
     return (
         versions.filter(F.col("ticket_id").isNotNull())
@@ -44,6 +48,32 @@ def latest_tickets(versions: DataFrame, as_of_col=None, columns: list[str] | Non
     )
 
 
+def ticket_history(versions: DataFrame) -> DataFrame:
+    """Periods in which a ticket's status, level, team and assignee stayed the same; the open one has no ``valid_to``.
+
+    Status and level are upper-cased, and blanks and dashes are NULL. Of versions that share a
+    ``source_timestamp``, the one that ``latest_tickets`` would pick counts. All windows share one sort per ticket.
+    """
+    def value(name, case=lambda c: c):
+        t = C.utrim(name)
+        return F.when(~t.isin("", "-"), case(t)).alias(name)
+
+    rows = versions.filter(F.col("ticket_id").isNotNull()).select(
+        "ticket_id", F.col("source_timestamp").alias("valid_from"), value("status", F.upper), value("level", F.upper),
+        value("team_id"), value("assigned_agent_id"), version_tie_break().alias("_tie"),
+    )
+    w = Window.partitionBy("ticket_id").orderBy("valid_from", "_tie")
+    values = F.struct("status", "level", "team_id", "assigned_agent_id")
+    return (
+        rows.withColumn("_before", F.lag("valid_from").over(w))
+        .filter(~F.col("valid_from").eqNullSafe(F.col("_before")))
+        .withColumn("_old", F.lag(values).over(w))
+        .filter(~F.col("_old").eqNullSafe(values))
+        .withColumn("valid_to", F.lead("valid_from").over(w))
+        .select("ticket_id", "valid_from", "valid_to", "status", "level", "team_id", "assigned_agent_id")
+    )
+
+
 def normalize_tickets(current: DataFrame) -> DataFrame:
     """Adds ``status_norm`` (closed / open / unknown / other), ``is_open`` and ``email_norm``."""
     return current.withColumn("status_norm", C.status_norm("status")).withColumn(

@@ -13,22 +13,26 @@ PREVIEW_CHARS = 220
 HUMAN_TEXT_CHARS = 2000
 
 
+def message_kind():
+    """Who wrote a chat-type message: automated, customer or human (agent)."""
+    return (
+        F.when((F.col("author") == "System") | F.col("metadata.origin").isNotNull(), F.lit("automated"))
+        .when(F.col("direction") == "in", F.lit("customer"))
+        .otherwise(F.lit("human"))
+    )
+
+
 def classify_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Chat-type messages labelled automated / customer / human, with tag-free text and a preview.
 
     ``dedupe=False`` keeps redelivered copies, for callers that only take minimums
     or that drop the copies in their own per-ticket sort (saving a shuffle).
     """
-    kind = (
-        F.when((F.col("author") == "System") | F.col("metadata.origin").isNotNull(), F.lit("automated"))
-        .when(F.col("direction") == "in", F.lit("customer"))
-        .otherwise(F.lit("human"))
-    )
     text = C.collapse_ws(F.regexp_replace("body", r"<[^>]*>", " "))
     rows = messages.filter(F.col("type") == "message")
     if dedupe:
         rows = rows.dropDuplicates(["message_id"])
-    return rows.select("message_id", "ticket_id", "ts", kind.alias("kind"), text.alias("text")).withColumn(
+    return rows.select("message_id", "ticket_id", "ts", message_kind().alias("kind"), text.alias("text")).withColumn(
         "preview", F.substring("text", 1, PREVIEW_CHARS)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
@@ -86,6 +86,45 @@ def vendor_payments(vendors: DataFrame, accounts: DataFrame, payments: DataFrame
     )
 
 
+def month_number(c):
+    """Months since year 0 of a date."""
+    return F.year(c) * 12 + F.month(c) - 1
+
+
+def payment_gaps(vendors: DataFrame, accounts: DataFrame, payments: DataFrame, as_of: str, tz: str, min_months: int = 2) -> DataFrame:
+    """Runs of ``min_months`` or more local calendar months in which a vendor was not paid.
+
+    Months run from that of the earliest payment in the table to the last one that ended by ``as_of``. Each paid
+    month, and the month before the first, may start a gap that lasts until the next paid month.
+    """
+    month = month_number(C.local_date("created_at", tz))
+    end = month_number(C.local_date(C.ts_lit(as_of), tz))
+    users = accounts.select(C.norm_email("email").alias("account_email"), "user_id")
+    paid = (
+        payments.filter((F.col("direction") == "in") & (F.col("status") == "succeeded") & (month < end))
+        .groupBy("user_id", month.alias("month"))
+        .agg(F.max("created_at").alias("last_paid_at"))
+        .join(users, "user_id")
+        .groupBy("account_email", "month")
+        .agg(F.max("last_paid_at").alias("last_paid_at"))
+    )
+    emails = vendors.select("account_email").distinct()
+    start = payments.agg((month_number(C.local_date(F.min("created_at"), tz)) - 1).alias("month")).filter("month is not null")
+    starts = emails.crossJoin(F.broadcast(start)).withColumn("last_paid_at", F.lit(None).cast("timestamp"))
+    following = F.lead("month").over(Window.partitionBy("account_email").orderBy("month"))
+    gaps = (
+        starts.unionByName(paid.join(emails, "account_email", "left_semi"))
+        .withColumn("next", following)
+        .withColumn("months", (F.coalesce("next", end) - F.col("month") - 1).cast("long"))
+        .filter(F.col("months") >= min_months)
+    )
+    first = F.col("month") + 1
+    return vendors.join(gaps, "account_email").select(
+        "account_email", "vendor", F.make_date(F.floor(first / 12).cast("int"), first % 12 + 1, F.lit(1)).alias("gap_start"),
+        "months", F.col("next").isNull().alias("ongoing"), "last_paid_at",
+    )
+
+
 def payment_totals(vp: DataFrame, currency=None) -> DataFrame:
     """Count and sum (NULL amount as 0) per vendor and currency; vendors without payments get 0, 0."""
     cur = F.col("currency") if currency is None else currency

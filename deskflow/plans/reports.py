@@ -89,6 +89,14 @@ def recurring_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.recurring_vendors(Tables(spark, base_dir).vendor_forms)
 
 
+def vendor_payment_gaps(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: str = TZ, min_months: int = 2) -> DataFrame:
+    """Months in a row in which a recurring vendor, of the current or the archived sheet, was not paid."""
+    t = Tables(spark, base_dir)
+    fields = ["account_email", "vendor", "cadence", "status"]
+    forms = t.vendor_forms.select(*fields).unionByName(t.vendor_archive.select(*fields))
+    return V.payment_gaps(V.recurring_vendors(forms), t.accounts, t.payments, as_of, tz, min_months)
+
+
 def vendor_payments(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: str = TZ) -> DataFrame:
     t = Tables(spark, base_dir)
     return V.vendor_payments(V.recurring_vendors(t.vendor_forms), t.accounts, t.payments, as_of, tz)

@@ -77,6 +77,22 @@ CHAT_MESSAGES = _struct(
     ("reply_count", I), ("latest_reply", CHAT_TS),
 )
 
+SEND_RECEIPTS = _struct(
+    ("receipt_id", L), ("message_key", S), ("channel", S), ("thread_day", T.DateType()), ("thread_ts", CHAT_TS),
+    ("attempted_at", TS), ("ok", B), ("error", S),
+)
+
+TRACKED_CUSTOMERS = _struct(
+    ("tracker_id", L), ("email", S), ("channel", S), ("thread_ts", CHAT_TS), ("known_tickets", S),
+    ("registered_at", TS), ("expires_at", TS), ("last_checked_at", TS), ("active", B),
+)
+
+VENDOR_ARCHIVE = _struct(
+    ("archive_id", L), ("submitted_at", S), ("account_email", S), ("vendor", S), ("cadence", S), ("status", S),
+)
+
+SERVICE_PAGES = _struct(("page_id", L), ("fetch_id", L), ("email", S), ("page_no", L), ("fetched_at", TS), ("body", S))
+
 TABLES = {
     "ticket_versions": TICKET_VERSIONS,
     "ticket_events": TICKET_EVENTS,
@@ -90,6 +106,10 @@ TABLES = {
     "payments": PAYMENTS,
     "bookings": BOOKINGS,
     "chat_messages": CHAT_MESSAGES,
+    "send_receipts": SEND_RECEIPTS,
+    "tracked_customers": TRACKED_CUSTOMERS,
+    "vendor_archive": VENDOR_ARCHIVE,
+    "service_pages": SERVICE_PAGES,
 }
 
 # State tables written by the alerting and tracking jobs.
