@@ -92,20 +92,23 @@ def agent_directory(agents: DataFrame) -> DataFrame:
 
 
 def hygiene_violations(current: DataFrame, events: DataFrame, messages: DataFrame, agents: DataFrame, as_of: str,
-                       sla_min: int = 60, window_hours: int = 24, tz: str = "Asia/Kolkata") -> DataFrame:
+                       sla_min: int = 60, window_hours: int | None = 24, tz: str = "Asia/Kolkata") -> DataFrame:
     """Escalations between ``window`` and ``sla`` ago lacking a team, a chat link or an escalator reply.
 
+    With ``window_hours=None`` escalations of any age past the SLA are checked.
     ``missing`` lists the failed checks in the order team, link, reply.
     """
     now = C.ts_lit(as_of)
-    window_start = now - F.make_interval(hours=F.lit(window_hours))
-    esc = escalations(events.filter(F.col("created_at") >= window_start)).filter(
+    if window_hours is not None:  # neither events nor replies before the window can matter
+        window_start = now - F.make_interval(hours=F.lit(window_hours))
+        events, messages = events.filter(F.col("created_at") >= window_start), messages.filter(F.col("ts") >= window_start)
+    esc = escalations(events).filter(
         F.col("escalated_at") <= now - F.make_interval(mins=F.lit(sla_min))
     )
     esc = esc.join(agent_directory(agents), esc.escalator_email == F.col("agent_email"), "left").drop("agent_email")
     t = current.select("ticket_id", "num", "team_id", "chat_link").join(esc, "ticket_id")
     link = F.lower(C.utrim("chat_link"))
-    replies = (F.col("type") == "message") & (F.col("direction") == "out") & (F.col("ts") >= window_start)
+    replies = (F.col("type") == "message") & (F.col("direction") == "out")
     out_msgs = messages.filter(replies).select(
         F.col("ticket_id").alias("m_ticket"), F.col("ts").alias("m_ts"), F.col("author").alias("m_author")
     )

@@ -74,6 +74,22 @@ def ticket_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def sync_actions(items: DataFrame, versions: DataFrame) -> DataFrame:
+    """Adds ``action`` to fetched tickets: insert if unknown, update if newer than every stored version, else none."""
+    stored = versions.groupBy("ticket_id").agg(F.max("source_timestamp").alias("_stored"))
+    action = F.when(F.col("_stored").isNull(), F.lit("insert")).when(F.col("updated_at") > F.col("_stored"), F.lit("update"))
+    return items.join(stored, "ticket_id", "left").withColumn("action", F.coalesce(action, F.lit("none"))).drop("_stored")
+
+
+def merge_tickets(current: DataFrame, synced: DataFrame) -> DataFrame:
+    """Current tickets with the number, status and time of inserted and updated ones taken over."""
+    new = synced.filter(F.col("action") != "none").select(
+        "ticket_id", F.col("num").alias("_num"), F.col("status").alias("_status"), F.col("updated_at").alias("_at")
+    )
+    taken = {"num": F.coalesce("_num", "num"), "status": F.coalesce("_status", "status"), "source_timestamp": F.coalesce("_at", "source_timestamp")}
+    return current.join(new, "ticket_id", "full").select(*[taken.get(c, F.col(c)).alias(c) for c in current.columns])
+
+
 def normalize_tickets(current: DataFrame) -> DataFrame:
     """Adds ``status_norm`` (closed / open / unknown / other), ``is_open`` and ``email_norm``."""
     return current.withColumn("status_norm", C.status_norm("status")).withColumn(

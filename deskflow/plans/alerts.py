@@ -26,6 +26,8 @@ from deskflow.sources.tables import Tables, read_state, run_dir
 AS_OF = "2026-01-01 00:00:00"
 TZ = "Asia/Kolkata"
 SOS_TAG = "prod-sos"
+ROUTES = {"sos": "C0SOSALERT"}
+DEFAULT_CHANNEL = "C0L3TEAM01"
 
 
 def _cur(spark: SparkSession, base_dir: str):
@@ -112,6 +114,14 @@ def hygiene_violations(spark: SparkSession, base_dir: str, as_of: str = AS_OF, s
     )
 
 
+def _mention():
+    """How to address an escalator: chat id, else first name, else email."""
+    return F.coalesce(
+        F.when(~C.is_blank("chat_user_id"), F.concat(F.lit("<@"), F.col("chat_user_id"), F.lit(">"))),
+        F.col("first_name"), F.col("escalator_email"), F.lit("someone"),
+    )
+
+
 def escalation_hygiene_alerts(spark: SparkSession, base_dir: str, as_of: str = AS_OF, sla_min: int = 60,
                               window_hours: int = 24, tz: str = TZ, ledger_path: str | None = None,
                               threads_path: str | None = None, channel: str = "l3-hygiene",
@@ -122,12 +132,8 @@ def escalation_hygiene_alerts(spark: SparkSession, base_dir: str, as_of: str = A
     fresh = A.not_yet_sent(v, read_state(spark, ledger_path, S.HYGIENE_LEDGER), ["ticket_id"])
     fresh = fresh.withColumn("channel", F.lit(channel)).withColumn("day", F.col("esc_date"))
     threaded = A.attach_threads(fresh, read_state(spark, threads_path, S.THREADS), order_cols=["escalated_at", "ticket_id"])
-    mention = F.coalesce(
-        F.when(~C.is_blank("chat_user_id"), F.concat(F.lit("<@"), F.col("chat_user_id"), F.lit(">"))),
-        F.col("first_name"), F.col("escalator_email"), F.lit("someone"),
-    )
     out = out_dir or run_dir(spark, "escalation_hygiene_alerts")
-    threaded.withColumn("mention", mention).write.mode("overwrite").parquet(os.path.join(out, "alerts"))
+    threaded.withColumn("mention", _mention()).write.mode("overwrite").parquet(os.path.join(out, "alerts"))
     written = spark.read.parquet(os.path.join(out, "alerts"))
     D.outbox_rows(
         M.hygiene_alert_text(written), F.concat(F.lit("hygiene:"), F.col("ticket_id")), "channel", "thread_key", "opens_thread"
@@ -139,6 +145,42 @@ def escalation_hygiene_alerts(spark: SparkSession, base_dir: str, as_of: str = A
     )
 
 
+def pending_alert_deliveries(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: str = TZ, override: str | None = None,
+                             routes: dict[str, str] | None = None, default_channel: str = DEFAULT_CHANNEL,
+                             sos_ledger: str | None = None, hygiene_ledger: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """SOS and hygiene alerts of any age that no receipt acknowledges, routed to their channel and day's thread.
+
+    Appends acknowledged alerts to each job's ledger (under the run's folder unless given), and writes the kept
+    ``threads`` and the ``outbox``.
+    """
+    t, cur = _cur(spark, base_dir)
+    out = out_dir or run_dir(spark, "pending_alert_deliveries")
+    sos = A.urgent_tickets(cur, t.ticket_events, as_of, None, SOS_TAG, tz).filter(F.col("tagged_at").isNotNull())
+    hygiene = A.hygiene_violations(cur, t.ticket_events, t.ticket_messages, t.agents, as_of, window_hours=None, tz=tz)
+    sos = M.sos_alert_text(sos).withColumn("kind", F.lit("sos")).withColumn("alert_at", F.col("tagged_at"))
+    hygiene = M.hygiene_alert_text(hygiene.withColumn("mention", _mention())).withColumn("kind", F.lit("hygiene"))
+    columns = ["kind", "ticket_id", "num", "alert_at", "text", "level", "status", "escalator_email", "missing"]
+    alerts = sos.unionByName(hygiene.withColumn("alert_at", F.col("escalated_at")), allowMissingColumns=True).select(*columns)
+    alerts.write.mode("overwrite").parquet(os.path.join(out, "alerts"))
+    alerts = (
+        spark.read.parquet(os.path.join(out, "alerts"))
+        .withColumn("message_key", F.concat_ws(":", "kind", "ticket_id"))
+        .withColumn("channel", D.route("kind", ROUTES if routes is None else routes, default_channel, override))
+        .withColumn("day", C.local_date("alert_at", tz))
+    )
+    sent = alerts.join(D.acknowledged_keys(t.send_receipts).filter("sent_at is not null"), "message_key")
+    sent = sent.withColumn("pinged_at", F.col("sent_at"))
+    for kind, schema, path in (("sos", S.SOS_LEDGER, sos_ledger), ("hygiene", S.HYGIENE_LEDGER, hygiene_ledger)):
+        path = path or os.path.join(out, f"{kind}_ledger")
+        new = A.not_yet_sent(sent.filter(F.col("kind") == kind), read_state(spark, path, schema), ["ticket_id"])
+        new.select(*schema.names).write.mode("append").parquet(path)
+    D.kept_threads(t.send_receipts).write.mode("overwrite").parquet(os.path.join(out, "threads"))
+    D.pending_deliveries(alerts, t.send_receipts).write.mode("overwrite").parquet(os.path.join(out, "pending"))
+    pending = spark.read.parquet(os.path.join(out, "pending"))
+    D.outbox_rows(pending, "message_key", "channel", "thread_key", "opens_thread").write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    return pending.select("message_key", "ticket_id", "channel", "day", "thread_ts", "opens_thread", "failed_attempts")
+
+
 def resolve_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     esc = t.ticket_events.filter(F.col("action") == "escalated").select("actor_email")

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from deskflow.functions import columns as C
 from deskflow.functions import enrich as EN
 from deskflow.operators import customers as CU
+from deskflow.operators import delivery as D
 from deskflow.operators import escalations as E
 from deskflow.operators import lifecycle as L
 from deskflow.operators import messages as M
 from deskflow.operators import text as TX
+from deskflow.operators import tracking as TR
 from deskflow.sources import schemas as S
 from deskflow.sources.tables import Tables, read_state, run_dir
 
@@ -69,6 +71,20 @@ def briefing_command_targets(spark: SparkSession, base_dir: str, cursors_path: s
     return written
 
 
+def pending_commands(spark: SparkSession, base_dir: str, cursors: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Unanswered briefing commands since the saved cursors, each with its channel's next cursor.
+
+    Every channel's next cursor (its newest message) is saved to ``cursors`` once the commands are written.
+    """
+    chat = _chat(spark, base_dir)
+    out = out_dir or run_dir(spark, "pending_commands")
+    following = E.advanced_cursors(chat, cursors)
+    found = E.pending_commands(chat, cursors).join(following.withColumnRenamed("last_ts", "next_cursor"), "channel")
+    found.write.mode("overwrite").parquet(os.path.join(out, "commands"))
+    following.write.mode("overwrite").parquet(os.path.join(out, "cursors"))
+    return spark.read.parquet(os.path.join(out, "commands"))
+
+
 def newest_chat_ts(chat: DataFrame):
     """The newest message ts as a literal (one aggregated value; the default 'now' of chat jobs)."""
     return F.lit(chat.agg(F.max("ts")).first()[0]).cast("decimal(16,6)")
@@ -135,6 +151,26 @@ def escalation_change_tracking(spark: SparkSession, base_dir: str, baseline_at:
     return written.select("email", "ticket_id", "change", "status")
 
 
+def tracked_customer_run(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tracker: DataFrame | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """One run over the stored tracker: what changed for each active customer since its last check.
+
+    Writes the tracker's next snapshot (``tracker``, the next run's input) and a message per change (``outbox``).
+    """
+    t = Tables(spark, base_dir)
+    current = L.latest_tickets(t.ticket_versions, columns=["email", "status"])
+    out = out_dir or run_dir(spark, "tracked_customer_run")
+    TR.check_tracked(t.tracked_customers if tracker is None else tracker, current, C.ts_lit(as_of)).write.mode("overwrite").parquet(
+        os.path.join(out, "checked")
+    )
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    changes = M.change_alert_text(TR.changes(checked))
+    key = F.concat_ws(":", F.lit("change"), "tracker_id", "ticket_id", "change", F.date_format(C.ts_lit(as_of), "yyyyMMddHHmmss"))
+    D.outbox_rows(changes, key, "channel", "thread_ts", F.col("thread_ts").isNull()).write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    checked.select(*S.TRACKED_CUSTOMERS.names).write.mode("overwrite").parquet(os.path.join(out, "tracker"))
+    return checked.select("tracker_id", "email", "active", "new_tickets", "reopened_tickets", "known_count")
+
+
 def escalation_briefings(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tracker_path: str | None = None,
                          narrate=None, out_dir: str | None = None) -> DataFrame:
     """Triage new mails, brief each new customer in the mail's thread and register trackers.
