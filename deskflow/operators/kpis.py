@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.functions.percentiles import exact_percentiles
 from deskflow.operators import customers as CU
 from deskflow.operators import lifecycle as L
 from deskflow.operators import text as TX
+from deskflow.sources.tables import shared_dir
 
 # LTV cohort lower bounds (inclusive), highest first.
 COHORT_BOUNDS = [("A", 10000), ("B", 5000), ("C", 1000), ("D", 300)]
@@ -59,126 +61,109 @@ def last_full_week(as_of: str, tz: str):
     return F.date_sub(week_start(C.ts_lit(as_of), tz), 7)
 
 
-def _fact_rows(current: DataFrame, events: DataFrame, messages: DataFrame, tz: str, since=None) -> DataFrame:
-    """Per-ticket facts, each tagged with the week it counts in: one narrow union of all metric inputs.
+def _dated_rows(seg: DataFrame, events: DataFrame, since, tz: str) -> DataFrame:
+    """What counts in a week, one row each: created tickets, tickets closed, reopen events and ratings.
 
-    ``since`` (a timestamp Column) is a lower bound on the instants that can fall in
-    the reported weeks. Tickets and the closed, reopen and CSAT events are cut to it
-    before de-duplication, so the scan skips older history; escalation times of the
-    kept tickets are looked up without the bound.
+    ``since`` (a timestamp Column) bounds the tickets and events from below, so that the scans skip older history.
     """
-    if since is not None:
-        current = current.filter(F.col("created_at") >= since)
-        recent_events = events.filter(F.col("created_at") >= since)
-    else:
-        recent_events = events
-    # Only the first escalation time is taken, so redelivered copies need no de-duplication.
-    ev = events.filter(F.col("action") == "escalated")
-    recent = L.distinct_events(recent_events.filter(F.col("action").isin("status_changed", "csat_rated")))
     value = C.json_string("new_value")
-    # Only minimums and existence are taken from messages, so copies need not be dropped.
-    cls = TX.classify_messages(messages, dedupe=False).select("ticket_id", "ts", "kind")
-    firsts = cls.groupBy("ticket_id").agg(
-        F.min(F.when(F.col("kind") == "human", F.col("ts"))).alias("first_human"),
-        F.min(F.when(F.col("kind") == "automated", F.col("ts"))).alias("first_auto"),
-    )
-    escalated = ev.filter(F.col("action") == "escalated").groupBy("ticket_id").agg(F.min("created_at").alias("esc_at"))
-    next_human = (
-        escalated.join(cls.filter(F.col("kind") == "human"), "ticket_id")
-        .filter(F.col("ts") >= F.col("esc_at"))
-        .groupBy("ticket_id", "esc_at")
-        .agg(F.min("ts").alias("hu_after"))
-    )
-    cols = ["ticket_id", "wk", "kind", "frt", "ow", "hufrt", "good"]
-    null_d = F.lit(None).cast("double")
-    null_b = F.lit(None).cast("boolean")
-    created = (
-        current.select("ticket_id", "created_at")
-        .join(firsts, "ticket_id", "left")
-        .join(next_human, "ticket_id", "left")
-        .select(
-            "ticket_id",
-            week_start("created_at", tz).alias("wk"),
-            F.lit("created").alias("kind"),
-            C.exact_minutes("created_at", "first_human").alias("frt"),
-            C.exact_minutes("created_at", "first_auto").alias("ow"),
-            C.exact_minutes("esc_at", "hu_after").alias("hufrt"),
-            null_b.alias("good"),
-        )
-    )
-    closed = recent.filter((F.col("action") == "status_changed") & (value == "CLOSED")).select(
-        "ticket_id", week_start("created_at", tz).alias("wk"), F.lit("closed").alias("kind"), null_d.alias("frt"),
-        null_d.alias("ow"), null_d.alias("hufrt"), null_b.alias("good"),
-    )
-    reopens = recent.filter(
-        (F.col("action") == "status_changed") & (F.col("old_value") == '"CLOSED"') & value.isNotNull() & (value != "CLOSED")
-    ).select(
-        "ticket_id", week_start("created_at", tz).alias("wk"), F.lit("reopen").alias("kind"), null_d.alias("frt"),
-        null_d.alias("ow"), null_d.alias("hufrt"), null_b.alias("good"),
-    )
-    human_tickets = cls.filter(F.col("kind") == "human").select("ticket_id").distinct()
-    csat = (
-        recent.filter(F.col("action") == "csat_rated")
-        .join(human_tickets, "ticket_id", "left_semi")
-        .select(
-            "ticket_id", week_start("created_at", tz).alias("wk"), F.lit("csat").alias("kind"), null_d.alias("frt"),
-            null_d.alias("ow"), null_d.alias("hufrt"), (value == "good").alias("good"),
+    recent = events.filter((F.col("created_at") >= since) & F.col("action").isin("status_changed", "csat_rated"))
+    status = F.col("action") == "status_changed"
+    kinds = F.array(
+        F.when(status & (value == "CLOSED"), F.lit("closed")),
+        F.when(status & (F.col("old_value") == '"CLOSED"') & value.isNotNull() & (value != "CLOSED"), F.lit("reopen")),
+        F.when(F.col("action") == "csat_rated", F.lit("csat")),
+    )
+    happened = L.distinct_events(recent).select(
+        "ticket_id", week_start("created_at", tz).alias("wk"), (value == "good").alias("good"), F.explode(F.array_compact(kinds)).alias("kind")
+    )
+    closed = happened.filter(F.col("kind") == "closed").dropDuplicates(["ticket_id", "wk"])
+    created = seg.filter(F.col("created_at") >= since).withColumn("wk", week_start("created_at", tz)).withColumn("kind", F.lit("created"))
+    rest = happened.filter(F.col("kind") != "closed").unionByName(closed).join(seg, "ticket_id")
+    return created.unionByName(rest, allowMissingColumns=True)
+
+
+def _reply_times(asked: DataFrame, events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per asked ticket with chat messages: first human and automated message, first escalation, first human message after it."""
+    # Only minimums are taken, so redelivered copies need no de-duplication.
+    escalated = events.filter(F.col("action") == "escalated").join(asked, "ticket_id", "left_semi")
+    escalated = escalated.groupBy("ticket_id").agg(F.min("created_at").alias("esc_at"))
+    chat = messages.filter(F.col("type") == "message").select("ticket_id", "ts", TX.message_kind().alias("who"))
+    human = F.when(F.col("who") == "human", F.col("ts"))
+    return (
+        chat.join(asked, "ticket_id", "left_semi")
+        .join(escalated, "ticket_id", "left")
+        .groupBy("ticket_id")
+        .agg(
+            F.min(human).alias("first_human"),
+            F.min(F.when(F.col("who") == "automated", F.col("ts"))).alias("first_auto"),
+            F.min("esc_at").alias("esc_at"),
+            F.min(F.when(F.col("ts") >= F.col("esc_at"), human)).alias("hu_after"),
         )
     )
-    return created.select(*cols).unionByName(closed).unionByName(reopens).unionByName(csat)
 
 
 def weekly_kpis(current: DataFrame, events: DataFrame, messages: DataFrame, accounts: DataFrame,
                 as_of: str, tz: str, weeks: int = WEEKS, approx: bool = False) -> DataFrame:
     """Nine KPIs per (cohort + ALL, tier + TOTAL, week) for the last ``weeks`` complete local weeks.
 
-    Every roll-up is aggregated from ticket-level rows in one grouping-sets pass,
-    never from finer percentiles. ``approx`` swaps exact percentiles for
-    ``percentile_approx`` (rank error well under 1%) for very large groups.
+    Messages are read once, for the tickets of these weeks only. Every roll-up comes from ticket-level values, counted
+    per group in one grouping-sets pass; percentiles are exact and no task holds a whole group. ``approx`` takes
+    ``percentile_approx`` (rank error well under 1%) instead.
     """
-    seg = assign_segments(current, accounts).select("ticket_id", "cohort", "tier")
+    shared_dir(current.sparkSession)
     last = last_full_week(as_of, tz)
     first = F.date_sub(last, 7 * (weeks - 1))
     # A day before the first reported local Monday covers every time zone offset.
     since = F.to_utc_timestamp(first.cast("timestamp"), tz) - F.expr("INTERVAL 1 DAY")
-    facts = (
-        _fact_rows(current.join(seg, "ticket_id", "left_semi"), events, messages, tz, since)
-        .filter((F.col("wk") >= first) & (F.col("wk") <= last))
-        .join(seg, "ticket_id")
-    )
+    seg = assign_segments(current, accounts).select("ticket_id", "cohort", "tier", "created_at")
+    rows = _dated_rows(seg, events, since, tz).filter((F.col("wk") >= first) & (F.col("wk") <= last)).checkpoint()
+    asked = rows.filter(F.col("kind").isin("created", "csat")).select("ticket_id").distinct()
 
-    def p75(c):
-        if approx:
-            return F.percentile_approx(F.col(c), F.lit(0.75), 10000).cast("double")
-        return F.percentile(F.col(c), F.lit(0.75))
+    def fact(metric, value):
+        return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("value"))
 
+    times = [fact("frt_p75", C.exact_minutes("created_at", "first_human")), fact("ow_p75", C.exact_minutes("created_at", "first_auto")),
+             fact("hufrt_p75", C.exact_minutes("esc_at", "hu_after"))]
+    good = F.coalesce("good", F.lit(False)).cast("int")
     kind = F.col("kind")
-    agg = facts.groupingSets(
-        [["cohort", "tier", "wk"], ["cohort", "wk"], ["tier", "wk"], ["wk"]], "cohort", "tier", "wk"
-    ).agg(
-        F.count_if(kind == "created").alias("incoming"),
-        F.count_distinct(F.when(kind == "closed", F.col("ticket_id"))).alias("closed"),
-        p75("frt").alias("frt_p75"),
-        p75("ow").alias("ow_p75"),
-        p75("hufrt").alias("hufrt_p75"),
-        F.count_if(kind == "csat").alias("csat_n_hu"),
-        F.count_if((kind == "csat") & F.col("good")).alias("csat_good"),
-        F.count_if(kind == "reopen").alias("reopen_n"),
-        F.grouping("cohort").alias("g_cohort"),
-        F.grouping("tier").alias("g_tier"),
+    facts = (
+        rows.join(_reply_times(asked, events, messages), "ticket_id", "left")
+        .filter((kind != "csat") | F.col("first_human").isNotNull())
+        .select("cohort", "tier", "wk", F.inline(
+            F.when(kind == "created", F.array(*times)).when(kind == "csat", F.array(fact("csat", good)))
+            .when(kind == "closed", F.array(fact("closed", F.lit(0)))).otherwise(F.array(fact("reopen", F.lit(0))))
+        ))
+    )
+
+    def rolled_up(columns, *aggregates):
+        sets = [[*g, "wk", *columns] for g in (["cohort", "tier"], ["cohort"], ["tier"], [])]
+        rolled = facts.groupingSets(sets, "cohort", "tier", "wk", *columns).agg(
+            *aggregates, F.grouping("cohort").alias("_c"), F.grouping("tier").alias("_t")
+        )
+        return rolled.withColumn("cohort", F.when(F.col("_c") == 1, "ALL").otherwise(F.col("cohort"))).withColumn(
+            "tier", F.when(F.col("_t") == 1, "TOTAL").otherwise(F.col("tier"))
+        ).drop("_c", "_t")
+
+    group = ["cohort", "tier", "wk"]
+    counts = rolled_up(["metric", "value"], F.count("*").alias("n")).checkpoint()
+    if approx:
+        p75 = rolled_up(["metric"], F.percentile_approx("value", F.lit(0.75), 10000).alias("p75"))
+    else:
+        p75 = exact_percentiles(counts.filter(F.col("metric").isin(MINUTE_METRICS)), [*group, "metric"], {"p75": 0.75})
+    p75 = p75.groupBy(*group).agg(*[F.max(F.when(F.col("metric") == m, F.col("p75"))).alias(m) for m in MINUTE_METRICS])
+
+    def total(metric, n=F.col("n")):
+        return F.sum(F.when(F.col("metric") == metric, n).otherwise(0)).cast("long")
+
+    totals = counts.groupBy(*group).agg(
+        total("frt_p75").alias("incoming"), total("closed").alias("closed"), total("csat").alias("csat_n_hu"),
+        total("csat", F.col("n") * F.col("value")).alias("csat_good"), total("reopen").alias("reopen_n"),
     )
-    return agg.select(
-        F.when(F.col("g_cohort") == 1, F.lit("ALL")).otherwise(F.col("cohort")).alias("cohort"),
-        F.when(F.col("g_tier") == 1, F.lit("TOTAL")).otherwise(F.col("tier")).alias("tier"),
-        "wk",
-        F.col("incoming").cast("long").alias("incoming"),
-        F.col("closed").cast("long").alias("closed"),
-        "frt_p75",
-        "ow_p75",
-        "hufrt_p75",
+    return totals.join(p75, group, "left").select(
+        *group, "incoming", "closed", *MINUTE_METRICS,
         F.when(F.col("csat_n_hu") > 0, 100.0 * F.col("csat_good") / F.col("csat_n_hu")).alias("csat_pos_hu"),
-        F.col("csat_n_hu").cast("long").alias("csat_n_hu"),
-        F.col("reopen_n").cast("long").alias("reopen_n"),
+        "csat_n_hu", "reopen_n",
         F.when(F.col("closed") > 0, 100.0 * F.col("reopen_n") / F.col("closed")).alias("reopen_rate"),
     )
 

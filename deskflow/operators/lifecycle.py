@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.functions.percentiles import exact_percentiles
+from deskflow.sources.tables import shared_dir
 
 VERSION_COLUMNS = [
     "ticket_id", "num", "email", "subject", "status", "level", "tags", "team_id", "chat_link",
@@ -191,29 +193,8 @@ def active_time_per_ticket(current: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def resolution_percentiles(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Per customer with a finally closed ticket: p50 and p75 of active open seconds, and labels.
-
-    Exact, linearly interpolated percentiles (``percentile``); its aggregation buffer
-    keeps a value -> count map that is merged map-side, so memory grows with
-    distinct durations, not rows.
-    """
-    closed = (
-        ticket_lifecycle(current, events)
-        .filter((F.col("final_status") == "CLOSED") & F.col("email").isNotNull())
-    )
-    pct = F.percentile(F.col("open_secs"), F.array(F.lit(0.5), F.lit(0.75)))
-    return (
-        closed.groupBy("email")
-        .agg(F.count(F.lit(1)).alias("closed_tickets"), pct.alias("p"))
-        .select(
-            "email",
-            "closed_tickets",
-            F.col("p")[0].cast("double").alias("p50_open_secs"),
-            F.col("p")[1].cast("double").alias("p75_open_secs"),
-        )
-        .withColumn("p50_label", C.duration_label("p50_open_secs"))
-        .withColumn("p75_label", C.duration_label("p75_open_secs"))
-    )
+    """Per customer with a finally closed ticket: p50 and p75 of active open seconds, and labels."""
+    return customer_resolution_stats(current, events).filter(F.col("closed_tickets") > 0).drop("tickets", "reopen_events")
 
 
 def ticket_lifecycle(current: DataFrame, events: DataFrame) -> DataFrame:
@@ -273,32 +254,26 @@ def ticket_lifecycle(current: DataFrame, events: DataFrame) -> DataFrame:
 def customer_resolution_stats(current: DataFrame, events: DataFrame) -> DataFrame:
     """Per customer: tickets, closed tickets, p50/p75 active open time with labels, reopen events.
 
-    One aggregation per customer over ``ticket_lifecycle``; counts, sums and the
-    exact percentile buffers (value -> count maps) are combined map-side first,
-    so a customer holding a large share of the tickets is not gathered raw.
+    Tickets are first counted per customer and open time (NULL unless finally closed). These counts are stored, and
+    both the totals and the exact percentiles come from them, so no task holds a large customer's tickets.
     """
-    closed = F.col("final_status") == "CLOSED"
-    pct = F.percentile(F.when(closed, F.col("open_secs")), F.array(F.lit(0.5), F.lit(0.75)))
-    return (
+    shared_dir(current.sparkSession)
+    counts = (
         ticket_lifecycle(current, events)
         .filter(F.col("email").isNotNull())
-        .groupBy("email")
-        .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            F.count_if(closed).alias("closed_tickets"),
-            pct.alias("p"),
-            F.sum("reopen_events").cast("long").alias("reopen_events"),
-        )
-        .select(
-            "email",
-            "tickets",
-            "closed_tickets",
-            F.col("p")[0].cast("double").alias("p50_open_secs"),
-            F.col("p")[1].cast("double").alias("p75_open_secs"),
-            C.duration_label(F.col("p")[0]).alias("p50_label"),
-            C.duration_label(F.col("p")[1]).alias("p75_label"),
-            "reopen_events",
-        )
+        .groupBy("email", F.when(F.col("final_status") == "CLOSED", F.col("open_secs")).alias("value"))
+        .agg(F.count("*").alias("n"), F.sum("reopen_events").alias("reopen_events"))
+        .checkpoint()
+    )
+    totals = counts.groupBy("email").agg(
+        F.sum("n").alias("tickets"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("closed_tickets"),
+        F.sum("reopen_events").cast("long").alias("reopen_events"),
+    )
+    percentiles = exact_percentiles(counts, ["email"], {"p50_open_secs": 0.5, "p75_open_secs": 0.75})
+    return totals.join(percentiles, "email", "left").select(
+        "email", "tickets", "closed_tickets", "p50_open_secs", "p75_open_secs",
+        C.duration_label("p50_open_secs").alias("p50_label"), C.duration_label("p75_open_secs").alias("p75_label"), "reopen_events",
     )
 
 

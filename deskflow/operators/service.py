@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.functions.percentiles import exact_percentiles
 from deskflow.operators import backlog as B
 from deskflow.operators import kpis as K
 from deskflow.operators import lifecycle as L
@@ -100,13 +101,14 @@ def first_replies(current: DataFrame, messages: DataFrame, accounts: DataFrame,
 
 def reply_breaches(replies: DataFrame) -> DataFrame:
     """Per local day and tier: tickets, late and unanswered ones, and the exact p75 of the reply times."""
-    return replies.groupBy("day", "tier").agg(
+    totals = replies.groupBy("day", "tier").agg(
         F.count("*").alias("tickets"),
         F.count_if("late").alias("late"),
         F.count_if("unanswered").alias("unanswered"),
         (100.0 * F.count_if("late") / F.count("*")).alias("late_pct"),
-        F.percentile("reply_minutes", F.lit(0.75)).alias("frt_p75"),
     )
+    counts = replies.groupBy("day", "tier", "reply_minutes").agg(F.count("*").alias("n"))
+    return totals.join(exact_percentiles(counts, ["day", "tier"], {"frt_p75": 0.75}, "reply_minutes"), ["day", "tier"], "left")
 
 
 def running(name: str, slot: str) -> Column:
