@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tokenizers.pre_tokenizers import ByteLevel
 
 from deskflow.llm.words import Block, add_columns, blocks, span_hashes
-from deskflow.sources.tables import shared_dir
+from deskflow.sources.tables import run_dir
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 NO_RANK = np.int64(1 << 60)
@@ -388,8 +388,10 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def frequent_words(documents: DataFrame, text: str = "text", rarity: int = 500_000) -> list[bytes]:
     """The words that make up one in `rarity` of all words or more. There can be no more than `rarity` of them."""
-    shared_dir(documents.sparkSession)
-    counts = word_counts(documents, text).checkpoint()
+    spark = documents.sparkSession
+    path = run_dir(spark, "word-counts")
+    word_counts(documents, text).write.parquet(path)
+    counts = spark.read.parquet(path)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return [bytes(row.word) for row in counts.where(F.col("n") * rarity >= total).select("word").toLocalIterator()]
 
