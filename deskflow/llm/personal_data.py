@@ -5,10 +5,10 @@ The same identifier often returns in another form that no pattern admits: a phon
 card number with a mistyped digit, an address's name part alone. Such mentions are the open nodes of a graph. Mentions
 in a row form a chain; mentions that share their last seven digits or their name part are joined by skip edges
 however far apart they are. Loopy belief propagation settles all labels of a document together, so that an open
-mention takes the label of the certain ones it resembles and stays unlabelled without any.
+mention takes the label of the certain ones it resembles. One that shares no key with a certain mention stays unlabelled.
 
 The potentials come from counts over the certain mentions of all documents: digits per kind, kinds in a row, and how
-often mentions that look alike are of one kind. Offsets are code points, ends exclusive. Null and blank texts have no spans.
+often mentions that look alike are of one kind; all are shares, so they do not grow with the table. Offsets are code points, ends exclusive. Null and blank texts have no spans.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ KEY_DIGITS = 7
 ROUNDS = 12
 #: The chance that an open mention is personal data if nothing in its document resembles it.
 OPEN_PRIOR = 0.02
+#: The potential of look-alikes that always prove to be of one kind: one certain mention outweighs the prior (6.0) and both neighbours (1 each).
+ALIKE_LIMIT = 8.0
 
 NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -136,9 +138,9 @@ class Potentials:
         self.chain = np.zeros((LABELS, LABELS))
         joint = (chain + chain.T + 1) / (chain + chain.T + 1).sum()
         self.chain[:NONE, :NONE] = np.clip(np.log(joint / np.outer(joint.sum(0), joint.sum(1))), -1, 1)
-        alike, unlike = skip[0] + 100, skip[1] + 1
+        alike = (skip[0] + 100) / (skip.sum() + 101)
         self.skip = np.zeros((LABELS, LABELS))
-        self.skip[np.diag_indices(NONE)] = np.log(alike / unlike) + np.log(1 / OPEN_PRIOR) / 2
+        self.skip[np.diag_indices(NONE)] = ALIKE_LIMIT + np.log(alike)
 
 
 def learn(documents: DataFrame, text: str) -> Potentials:
@@ -195,8 +197,10 @@ def find_spans(block: Block, potentials: Potentials) -> list[pa.Array]:
         if not unsure:
             continue
         mentions, first = certain + unsure, len(nodes)
+        known = {key for m in certain for key in m.keys}
         for m in mentions:
-            nodes.append(potentials.open[m.digits] if m.kind == NONE else np.where(np.arange(LABELS) == m.kind, 0.0, -50.0))
+            free = m.kind == NONE and not known.isdisjoint(m.keys)
+            nodes.append(potentials.open[m.digits] if free else np.where(np.arange(LABELS) == m.kind, 0.0, -50.0))
         opened += [(first + len(certain) + k, i, m) for k, m in enumerate(unsure)]
         for links, table in zip(edges(mentions), (potentials.chain, potentials.skip)):
             pairs += [(first + a, first + b) for a, b in links]
