@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 OPEN_NUMBER = re.compile(r"(?<![0-9A-Za-z+])\(?[0-9](?:[\x20().-]{0,2}[0-9])+(?![0-9A-Za-z])")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 HINTS = byte_class((0x30, 0x39), (0x40, 0x40))
+#: str.lower() can change the length of a text, and with it all offsets.
+LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 @dataclass
@@ -95,11 +98,10 @@ def open_mentions(text: str, certain: list[Mention]) -> list[Mention]:
     found = [m for m in found if m.digits >= KEY_DIGITS]
     names = {m.keys[0] for m in certain if m.kind == 0 and len(m.keys[0]) >= 5}
     if names:
-        lower = text.lower()
-        if len(lower) == len(text):  # else offsets would differ
-            for name in sorted(names):
-                whole = re.compile(rf"(?<![a-z0-9._%+-]){re.escape(name)}(?![a-z0-9_%+@-]|\.[a-z0-9])")
-                found += [Mention(m.start(), m.end(), NONE, 0, [name]) for m in whole.finditer(lower)]
+        lower = text.translate(LOWER_CASE)
+        for name in sorted(names):
+            whole = re.compile(rf"(?<![a-z0-9._%+-]){re.escape(name)}(?![a-z0-9_%+@-]|\.[a-z0-9])")
+            found += [Mention(m.start(), m.end(), NONE, 0, [name]) for m in whole.finditer(lower)]
     taken = np.zeros(len(text) + 1, bool) if found else None
     for m in certain if found else ():
         taken[m.start : m.end] = True

@@ -25,3 +25,8 @@ def test_labels_do_not_depend_on_the_size_of_the_table(pairs):
     assert spans("4111111111111112 " * 9, pairs) == []
     found = spans("4111 1111 1111 1111 or 9111111111111111", pairs)
     assert found == [("card", "4111 1111 1111 1111", True), ("card", "9111111111111111", False)]
+
+
+def test_names_are_found_beside_letters_that_grow_in_lower_case():
+    text = "İstanbul: jo.doe77@mail.example.com wrote; JO.DOE77 again"
+    assert spans(text, 0) == [("email", "jo.doe77@mail.example.com", True), ("email", "JO.DOE77", False)]
