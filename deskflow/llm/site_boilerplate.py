@@ -4,8 +4,9 @@ Every line (trimmed, with a letter or digit) is known by two hashes. A HyperLogL
 sketches merge in the map-side and final aggregation, so a line on every page costs one small sketch per task. Estimates
 clearly above or below `min_sites` decide at once; lines near it get an exact distinct count.
 
-Copies of a whole document on other sites are no boilerplate. A document of which more than `max_removed_percent`
-would go is left as it is, and a line always stays in the document with the smallest id. Null texts stay null.
+A line always stays in the document with the smallest id that has it. Copies of a whole document on other sites are no
+boilerplate: if more than `max_removed_percent` of a text would go, and most of the lines to go are two or more that
+stay in one and the same document, those lines stay here too. Any other text may lose all its lines. Null texts stay null.
 """
 
 from __future__ import annotations
@@ -42,6 +43,15 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.union(near.join(exact, "key").select("key", "first_id"))
 
 
+def uncopied_keys(found: Column) -> Column:
+    """For a copy, the keys of its widespread lines (first_id, key) that are not from the copied document; null for other texts."""
+    firsts = F.array_sort(F.transform(found, lambda line: line["first_id"]))
+    copied = F.get(firsts, F.floor(F.size(found) / 2).cast("int"))  # an id that more than half of the lines have is in the middle
+    others = F.filter(found, lambda line: line["first_id"] != copied)
+    n_copied = F.size(found) - F.size(others)
+    return F.when((n_copied >= 2) & (2 * n_copied > F.size(found)), F.transform(others, lambda line: line["key"]))
+
+
 def remove_boilerplate(
     documents: DataFrame, min_sites: int = 5, max_removed_percent: int = 70, id: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
@@ -59,18 +69,21 @@ def remove_boilerplate(
         .join(spread, "key")
         .where(~F.col("id").eqNullSafe(F.col("first_id")))
         .groupBy(F.col("id").alias("_id"))
-        .agg(F.collect_set("key").alias("_keys"))
+        .agg(F.collect_set(F.struct("first_id", "key")).alias("_found"))
+        .select("_id", F.col("_found.key").alias("_keys"), uncopied_keys(F.col("_found")).alias("_uncopied"))
     )
-    kept = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_keys", line_key(line)), F.lit(False)))
-    joined = documents.join(found, F.col(id).eqNullSafe(F.col("_id")), "left")
-    cleaned = F.when(F.col("_keys").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    enough = 100 * F.length("_cleaned") >= (100 - max_removed_percent) * F.length(text)
+
+    def without(keys: str) -> Column:
+        return F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains(keys, line_key(line)), F.lit(False)))
+
+    little = 100 * F.length(F.array_join("_kept", "\n")) < (100 - max_removed_percent) * F.length(text)
     return (
-        joined.withColumn("_cleaned", cleaned)
-        .withColumn("_cleaned", F.when(enough, F.col("_cleaned")).otherwise(F.col(text)))
+        documents.join(found, F.col(id).eqNullSafe(F.col("_id")), "left")
+        .withColumn("_kept", F.when(F.col("_keys").isNotNull(), without("_keys")))
+        .withColumn("_kept", F.when(little & F.col("_uncopied").isNotNull(), without("_uncopied")).otherwise(F.col("_kept")))
         .withColumn("n_lines", F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long"))
-        .withColumn(text, F.col("_cleaned"))
-        .withColumn("n_removed_lines", F.greatest(F.col("n_lines") - F.coalesce(F.size(F.split(text, "\n")), F.lit(0)), F.lit(0)).cast("long"))
+        .withColumn("n_removed_lines", F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
+        .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")))
         .select(*[c for c in documents.columns if c not in ("n_lines", "n_removed_lines")], "n_lines", "n_removed_lines")
     )
 
