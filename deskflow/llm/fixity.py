@@ -2,7 +2,7 @@
 
 An archive is a table of records (file, offset, record). Records are hashed once per replica. Records whose offsets
 fall into the same range make a leaf, `FANOUT` neighbouring nodes make a parent, up to one root per file; files are
-hashed into buckets under one root of the archive. Two replicas are compared from the top: only below nodes that
+hashed with their names into buckets under one root of the archive. Two replicas are compared from the top: only below nodes that
 differ are the next hashes read, down to the records that are changed, missing or extra.
 
 Ranges are fixed by offset, so a lost record changes its own branch alone. Null files and offsets are compared like
@@ -45,8 +45,9 @@ def merkle_tree(records: DataFrame) -> list[DataFrame]:
         nodes.append(level)
     level = level.groupBy(*keys).agg(combined([f"range_{LEVELS - 1}"], "hash").alias("hash"))
     nodes.append(level)
-    # The files of a bucket are many in a large archive: their hashes are added up instead of listed.
-    total = F.sha2(F.sum(F.conv(F.substring("hash", 1, 15), 16, 10).cast("decimal(38,0)")).cast("string"), 256)
+    # The files of a bucket are many in a large archive: hashes of their names and contents are added up instead of listed.
+    named = F.sha2(F.concat_ws(":", F.coalesce(F.sha2(F.col("file").cast("string").cast("binary"), 256), F.lit("null")), "hash"), 256)
+    total = F.sha2(F.sum(F.conv(F.substring(named, 1, 15), 16, 10).cast("decimal(38,0)")).cast("string"), 256)
     level = level.groupBy("bucket").agg(total.alias("hash"))
     return [level.agg(combined(["bucket"], "hash").alias("hash")), level, *reversed(nodes)]
 

@@ -26,6 +26,16 @@ def test_audit_locates_every_difference(spark, monkeypatch):
     assert fixity.audit(archive.limit(0), archive.limit(0)).count() == 0
 
 
+def test_audit_sees_swapped_and_renamed_files(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "FILE_BUCKETS", 1)  # all files share a bucket
+    schema = "file string, offset long, record string"
+    archive = spark.createDataFrame([("a", 0, "one"), ("b", 0, "two")], schema)
+    swapped = spark.createDataFrame([("a", 0, "two"), ("b", 0, "one")], schema)
+    renamed = spark.createDataFrame([("a", 0, "one"), (None, 0, "two")], schema)
+    assert {(r.file, r.status) for r in fixity.audit(archive, swapped).collect()} == {("a", "changed"), ("b", "changed")}
+    assert {(r.file, r.status) for r in fixity.audit(archive, renamed).collect()} == {("b", "missing"), (None, "extra")}
+
+
 def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "GROUP_BLOCKS", 3)
     random.seed(5)
