@@ -123,7 +123,7 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def sets_with_signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """id with its shingle set and one byte of each MinHash value, both binary."""
+    """id with its shingle set and the low byte of each MinHash value, both binary. (The high byte of a large set's minimum is 0.)"""
     hashes = band_count(percent) * ROWS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,7 @@ def sets_with_signatures(documents: DataFrame, size: int, percent: int) -> DataF
             for first, sets in shingle_sets(batch.column(1), size):
                 full = pa.array([len(s) > 0 for s in sets])
                 ids = batch.column(0).slice(first, len(sets)).filter(full)
-                marks = (signatures(sets, hashes) >> np.uint32(24)).astype(np.uint8)
+                marks = signatures(sets, hashes).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array([s.tobytes() for s in sets if len(s)], pa.binary()), pa.array([m.tobytes() for m in marks], pa.binary())],
                     ["id", "shingles", "signature"],

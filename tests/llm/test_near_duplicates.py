@@ -44,6 +44,12 @@ def test_groups_match_a_comparison_of_all_pairs(make, monkeypatch, size, percent
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_signatures_of_unrelated_long_texts_differ(make):
+    texts = [" ".join(f"{side}{i}" for i in range(2000)) for side in "ab"]
+    a, b = (r.signature for r in nd.sets_with_signatures(make(texts).withColumnRenamed("doc_id", "id"), 5, 80).collect())
+    assert sum(x == y for x, y in zip(a[: nd.BATCH], b)) < nd.least_matches(80, nd.BATCH)[0]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b c d")]
     got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
