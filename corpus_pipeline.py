@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
-    scanned = decontamination.scan_for_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents without any ten words in a row of a benchmark item. Shorter items, such as an answer of one word, prove nothing."""
+    scanned = decontamination.scan_for_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=False)
     return scanned.where("n_hit = 0").select(*docs.columns)
 
 

@@ -30,11 +30,13 @@ FOLLOWERS = 128
 class Passages:
     """The automaton of some items, over the numbers of the words that occur in them."""
 
-    def __init__(self, items: tuple[tuple[str, str], ...], window: int):
+    def __init__(self, items: tuple[tuple[str, str], ...], window: int, short_items: bool):
         sequences: list[np.ndarray] = []
         for block in blocks(pa.array([text for _, text in items], pa.string())):
             words = Words(block, ALPHANUMERIC, LOWER[block.data])
             sequences += np.split(words.hashes(), words.first[1:-1])
+        if not short_items:
+            sequences = [s if len(s) >= window else s[:0] for s in sequences]
         self.words = np.unique(np.concatenate(sequences))
         self.shortest = min([window, *(len(s) for s in sequences if len(s))])
         patterns: dict[str, set[str]] = {}
@@ -75,11 +77,11 @@ class Passages:
 
 
 @lru_cache(1)
-def passages(items: tuple[tuple[str, str], ...], window: int) -> Passages:
-    return Passages(items, window)
+def passages(items: tuple[tuple[str, str], ...], window: int, short_items: bool) -> Passages:
+    return Passages(items, window, short_items)
 
 
-def find_passages(block: Block, parts: list[tuple[tuple[str, str], ...]], window: int) -> list[pa.Array]:
+def find_passages(block: Block, parts: list[tuple[tuple[str, str], ...]], window: int, short_items: bool) -> list[pa.Array]:
     words = Words(block, ALPHANUMERIC, LOWER[block.data])
     hashes, texts = words.hashes(), words.texts()
     # A gap between texts keeps patterns from matching across them.
@@ -89,7 +91,7 @@ def find_passages(block: Block, parts: list[tuple[tuple[str, str], ...]], window
     steps = np.zeros(len(hashes) + 1, np.int64)
     items: dict[int, set[str]] = {}
     for part in parts:
-        for first, last, names in passages(part, window).matches(spaced):
+        for first, last, names in passages(part, window, short_items).matches(spaced):
             text = int(text_of[last])
             steps[first - text] += 1
             steps[last - text + 1] -= 1
@@ -114,10 +116,11 @@ def find_passages(block: Block, parts: list[tuple[tuple[str, str], ...]], window
     ]
 
 
-def scan_for_items(documents: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
+def scan_for_items(documents: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", short_items: bool = True) -> DataFrame:
     """All columns of the documents and n_words, n_hit (words inside a pattern), items (sorted ids) and spans (code points).
 
     The benchmark (item_id, text) is sent to all tasks, after a check of its size. Null item ids count as "".
+    Without `short_items`, items of fewer words than the window match nothing.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -136,7 +139,7 @@ def scan_for_items(documents: DataFrame, benchmark: DataFrame, window: int = 10,
         documents,
         text,
         "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>",
-        lambda: lambda block: find_passages(block, sent.value, window),
+        lambda: lambda block: find_passages(block, sent.value, window, short_items),
     )
 
 
