@@ -13,3 +13,11 @@ def test_short_benchmark_items_drop_no_document(spark, tmp_path):
     texts = ["Yes, they walked along the old river.", f"Intro. {PASSAGE} End.", None]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path)).collect()) == [0, 2]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    other = "some other text with quite a few words that no other row has"
+    rows = [(None, PASSAGE), (7, PASSAGE), (7, PASSAGE), (3, PASSAGE), (3, other), (None, "a b c d e f"), (None, "a b c d e f"), (9, None), (9, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, PASSAGE), (3, other), (None, "a b c d e f"), (9, None), (9, "")], key=str)
