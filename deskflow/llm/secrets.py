@@ -3,10 +3,10 @@
 Known patterns are assignments to a password, secret, token or API key (values of six characters or more), access
 key ids (AKIA...), and long lower-case hexadecimal strings.
 
-Any other run of 20 or more letters, digits and + / _ = - with a digit in it is a candidate. A window slides over it, one
+Any other run of 20 or more letters, digits and + / _ = - is a candidate if it has a digit or both letter cases. A window slides over it, one
 character in and one out; the counts of its characters and the sum that Shannon's entropy needs change by just those
 two. The highest entropy decides, against a limit for the candidate's character class. Strings on the allow-list
-(UUIDs, placeholders, words with numbers, long numbers) are no secrets.
+(UUIDs, placeholders, words and identifiers with or without a number behind them, long numbers) are no secrets.
 
 Everything runs as DataFrame functions. Offsets are code points, ends exclusive; null texts have no spans.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}+", "hex": r"(?<![0-9a-f])[0-9a-f]{24,}+"}
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+DIGIT, BOTH_CASES = "(?=[A-Za-z+/_=-]*+[0-9])", "(?=[A-Z+/_=-]*+[a-z])(?=[a-z+/_=-]*+[A-Z])"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?:{DIGIT}|{BOTH_CASES})[A-Za-z0-9+/_=-]{{20,}}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 #: The entropy in bits a character that a window must reach, by class: hexadecimal, one letter case, both cases.
@@ -27,7 +28,8 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"  # UUID
     r"|(?i:example|sample|dummy|placeholder|changeme|xxxx|your[_-])"
     r"|^[0-9+/_=-]+$"
-    r"|^[A-Za-z]+([/_=-][A-Za-z]+)*[/_=-]?[0-9]{1,4}$"
+    r"|^([a-z/_=-]+|[A-Z/_=-]+)[0-9]{1,4}$"
+    r"|^([+/_=-]|[A-Z]{2,4}(?![a-z])|[AEIOU][a-z]++|[A-Z]?(?=[a-z]*[aeiouy])[a-z]++)++[0-9]{0,4}$"  # words with a vowel, and abbreviations in capitals
 )
 
 
