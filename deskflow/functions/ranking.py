@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deskflow.sources.tables import shared_dir
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Number rows 1.. in ``order`` across the whole DataFrame.
 
     A plain ``row_number()`` over an unpartitioned window moves every row into a
@@ -28,7 +28,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", pa
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
         numbered.join(offsets, "_range")
-        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast(dtype))
         .drop("_range", "_pos", "_offset")
     )
 
