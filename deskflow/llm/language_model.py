@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ END = 0
 #: Tokens whose counts a task merges before it hands them on.
 MERGED_TOKENS = 1 << 21
 #: The most frequent words are looked up in memory: at most so many, with at most so many entries in all.
-FREQUENT_WORDS, FREQUENT_ENTRIES = 1 << 17, 1 << 21
+FREQUENT_WORDS, FREQUENT_ENTRIES = 1 << 18, 3 << 20
 
 
 def endings(words: Words) -> np.ndarray:
@@ -69,6 +70,14 @@ def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return mixed(words.view(np.uint64) + (contexts.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
 
 
+def places(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key in a sorted table, if it is there. Sorted keys are found much faster, as neighbours share cached memory."""
+    order = np.argsort(keys)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.minimum(np.searchsorted(table, keys[order]), len(table) - 1)
+    return out
+
+
 def count_pairs(texts: DataFrame, text: str) -> DataFrame:
     """One row a word: how often it stands in each context."""
 
@@ -93,6 +102,7 @@ def count_pairs(texts: DataFrame, text: str) -> DataFrame:
     return pairs.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("pairs"))
 
 
+@lru_cache(8)
 def log_stirling(discount: float) -> np.ndarray:
     """log_stirling(d)[c, t]: the logarithm of the summed weights of all seatings of c customers at t tables."""
     out = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
@@ -133,43 +143,50 @@ class Level:
     stirling: np.ndarray
     keys: np.ndarray
 
-    def reseat(self, room: np.ndarray, served: np.ndarray, at: np.ndarray, parent: tuple[float, np.ndarray, np.ndarray], draw: int) -> None:
+    def reseat(self, restaurant: np.ndarray, room: np.ndarray, parent: "Level | None", dish: np.ndarray, mass: np.ndarray, total: np.ndarray, draw: int) -> None:
         """Draw each dish's number of tables given all others.
 
-        `room` is the number of tables in the restaurant; `served` and `at` are the dish's customers and tables in the parent
-        restaurant; `parent` holds that restaurant's discount, its own mass for the dish, and the total it divides by.
+        `restaurant` is each dish's place in `room`, the restaurants' numbers of tables, and `dish` its place in the parent
+        level; `mass` is what the parent restaurant's own parent adds to that dish, and `total` what that restaurant divides by.
+        Dishes with one customer have one table.
         """
-        discount, mass, total = parent
-        room, served = room - self.tables, served - self.tables
-        cost = discount * np.clip(at, 1, np.maximum(served, 1))
+        shared = np.flatnonzero(self.customers > 1)
+        if not len(shared):
+            return
+        dish, own = dish[shared], self.tables[shared]
+        served = parent.customers[dish] - own if parent else np.zeros(len(shared))
+        cost = parent.discount * np.clip(parent.tables[dish], 1, np.maximum(served, 1)) if parent else served
+        room = STRENGTH + self.discount * np.maximum(room[restaurant[shared]] - own, 0)
+        mass, total = mass[dish], total[shared]
+        customers, keys = self.customers[shared], self.keys[shared]
 
         def log_chance(i: np.ndarray, k: np.ndarray) -> np.ndarray:
             """Of a table for dish i beside k that it has."""
-            others = served[i] + k
-            return np.log((STRENGTH + self.discount * (np.maximum(room[i], 0) + k)) * (np.where(others > 0, np.maximum(others - cost[i], 0), 0) + mass[i]) / total[i])
+            others = served[i] + k if parent else served[i]
+            return np.log((room[i] + self.discount * k) * (np.where(others > 0, np.maximum(others - cost[i], 0), 0) + mass[i]) / total[i])
 
-        few = np.flatnonzero((self.customers > 1) & (self.customers <= EXACT_CUSTOMERS))
-        many = np.flatnonzero(self.customers > EXACT_CUSTOMERS)
+        few, many = np.flatnonzero(customers <= EXACT_CUSTOMERS), np.flatnonzero(customers > EXACT_CUSTOMERS)
         if len(few):
-            sizes = self.customers[few].astype(np.int64)
+            sizes = customers[few].astype(np.int64)
             first = np.cumsum(sizes) - sizes
-            dish = np.repeat(few, sizes)
-            k = np.arange(len(dish)) - np.repeat(first, sizes)
-            steps = np.cumsum(np.where(k > 0, log_chance(dish, k), 0))
-            weights = steps - np.repeat(steps[first], sizes) + self.stirling[self.customers[dish].astype(np.int64), k + 1]
-            weights = np.cumsum(np.exp(weights - np.repeat(np.maximum.reduceat(weights, first), sizes)))
+            each = np.repeat(np.arange(len(few)), sizes)
+            k = np.arange(len(each)) - first[each]
+            steps = np.cumsum(np.where(k > 0, log_chance(few[each], k), 0))
+            weights = steps - steps[first][each] + self.stirling[sizes[each], k + 1]
+            weights = np.cumsum(np.exp(weights - np.maximum.reduceat(weights, first)[each]))
             start = np.append(0, weights)[first]
-            goal = start + uniforms(self.keys[few], draw) * (weights[first + sizes - 1] - start)
-            self.tables[few] = np.minimum(1 + np.add.reduceat(weights < np.repeat(goal, sizes), first, dtype=np.int64), sizes)
+            goal = start + uniforms(keys[few], draw) * (weights[first + sizes - 1] - start)
+            own[few] = np.minimum(1 + np.add.reduceat(weights < goal[each], first, dtype=np.int64), sizes)
         if len(many):
-            customers, ease = self.customers[many], np.exp(log_chance(many, self.tables[many]))
+            ease = np.exp(log_chance(many, own[many]))
             low, high = np.zeros(len(many)), np.ones(len(many))
             for _ in range(50):
                 x = (low + high) / 2
-                above = ease * (1 - x) > customers * x ** (1 - self.discount)
+                above = ease * (1 - x) > customers[many] * x ** (1 - self.discount)
                 low, high = np.where(above, x, low), np.where(above, high, x)
             mean = ease * (1 - high**self.discount) / self.discount
-            self.tables[many] = np.minimum(1 + poisson(mean, self.keys[many], draw), customers)
+            own[many] = np.minimum(1 + poisson(mean, keys[many], draw), customers[many])
+        self.tables[shared] = own
 
 
 class Seating:
@@ -221,20 +238,15 @@ class Seating:
 
     def sweep(self, totals: "Totals", number: int) -> None:
         root, middle, leaves = self.levels
-        root_mass = np.full(len(self.words), totals.mass(0) / totals.choices)
-        p0 = (root.customers - root.discount * root.tables + root_mass) / totals.divisor(0)
-        leaves.reseat(
-            totals.tables(2)[self.leaf], middle.customers[self.leaf_parent], middle.tables[self.leaf_parent],
-            (middle.discount, (totals.mass(1)[self.parent] * p0[self.parent_word])[self.leaf_parent], totals.divisor(1)[self.leaf >> 8]), 8 * number,
-        )
+        base = np.full(len(self.words), totals.mass(0) / totals.choices)
+        p0 = (root.customers - root.discount * root.tables + base) / totals.divisor(0)
+        above = totals.mass(1)[self.parent] * p0[self.parent_word]
+        leaves.reseat(self.leaf, totals.tables(2), middle, self.leaf_parent, above, totals.divisor(1)[self.leaf >> 8], 8 * number)
         self.pass_on()
-        middle.reseat(
-            totals.tables(1)[self.parent], root.customers[self.parent_word], root.tables[self.parent_word],
-            (root.discount, root_mass[self.parent_word], np.full(len(self.parent), totals.divisor(0))), 8 * number + 2,
-        )
+        middle.reseat(self.parent, totals.tables(1), root, self.parent_word, base, np.full(len(self.parent), totals.divisor(0)), 8 * number + 2)
         self.pass_on()
-        nobody = np.zeros(len(self.words))
-        root.reseat(np.full(len(nobody), totals.tables(0)), root.tables, nobody, (0.0, nobody + 1 / totals.choices, nobody + 1), 8 * number + 4)
+        every, one = np.arange(len(self.words)), np.ones(len(self.words))
+        root.reseat(np.zeros(len(every), np.int64), np.array([totals.tables(0)]), None, every, one / totals.choices, one, 8 * number + 4)
 
 
 @dataclass
@@ -368,20 +380,20 @@ class FrequentWords:
             entries = entries.chunk(0)
         keys = pair_keys(np.repeat(word, np.diff(entries.offsets.to_numpy())) if len(word) else word, entries.keys.to_numpy())
         order = np.argsort(keys)
-        return FrequentWords(word, table["n"].to_numpy(), table["p"].to_numpy(), keys[order], entries.items.to_numpy()[order].astype(np.float64))
+        return FrequentWords(word, table["n"].to_numpy(), table["p"].to_numpy(), keys[order], entries.items.to_numpy()[order])
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are frequent, and their places."""
         if not len(self.words):
             return np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = places(self.words, words)
         return self.words[at] == words, at
 
     def lookup(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """A word's probability in a context, or -1 where it was not seen there."""
         keys = pair_keys(words, contexts)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], -1.0)
+        at = places(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.values[at], np.float32(-1)).astype(np.float64)
 
 
 def score(documents: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -47,8 +47,10 @@ def test_many_customers_follow_the_exact_distribution(monkeypatch):
         stirling = L.log_stirling(0.6)
         for ease in (0.05, 2.0):
             level = L.Level(np.full(n, 60.0), np.ones(n), 0.6, stirling, L.mixed(np.arange(n, dtype=np.uint64)))
-            served = np.full(n, 1e9)  # so many in the parent that a table more changes nothing
-            level.reseat(np.full(n, 1e6), served, np.ones(n), (0.0, np.zeros(n), np.full(n, 0.6e6 * 1e9 / ease)), 1)
+            # So many customers in the parent that a table more changes nothing.
+            parent = L.Level(np.full(n, 1e9), np.ones(n), 0.0, stirling, level.keys)
+            every = np.arange(n)
+            level.reseat(every, np.full(n, 1e6), parent, every, np.zeros(n), np.full(n, 0.6e6 * 1e9 / ease), 1)
             mean[exact, ease] = level.tables.mean()
     assert all(abs(mean[64, ease] - mean[10, ease]) < 0.06 * mean[64, ease] for ease in (0.05, 2.0)), mean
 
