@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskflow.operators import backlog as B
 from deskflow.operators import lifecycle as L
 from deskflow.operators import messages as M
+from deskflow.operators import similar
 from deskflow.sources.tables import Tables
 
 AS_OF = "2026-01-01 00:00:00"
@@ -118,3 +119,12 @@ def team_backlog_messages(spark: SparkSession, base_dir: str, channel: str = "l3
                           untagged_channel: str = "l3-untagged", **kw) -> DataFrame:
     """Digest messages: OPEN parent and PENDING reply per channel; untagged teams go to their own channel."""
     return M.backlog_digest(team_backlog_report(spark, base_dir, **kw), channel, untagged_channel)
+
+
+def similar_resolved_tickets(spark: SparkSession, base_dir: str, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """For each ticket in the L3 backlog, the closed tickets most like it, so that agents can reuse how those were resolved."""
+    t, cur = _t(spark, base_dir)
+    words = similar.ticket_words(cur, t.ticket_messages)
+    closed = L.normalize_tickets(cur).filter(F.col("status_norm") == "closed").select("ticket_id")
+    asking = words.join(B.tagged_backlog(cur).select("ticket_id"), "ticket_id", "left_semi")
+    return similar.most_similar(asking, words.join(closed, "ticket_id", "left_semi"), k, min_similarity)
