@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskflow.functions import columns as C
 from deskflow.operators import backlog as B
 from deskflow.operators import feeds as FD
 from deskflow.operators import lifecycle as L
+from deskflow.operators import risk as R
 from deskflow.operators import service as SV
 from deskflow.sources.tables import Tables, run_dir
 
@@ -73,3 +76,16 @@ def shift_handover(spark: SparkSession, base_dir: str, shifts: tuple[int, ...] =
     t = Tables(spark, base_dir)
     current = L.latest_tickets(t.ticket_versions, columns=["created_at"])
     return SV.shift_report(current, t.ticket_events, t.ticket_messages, as_of, tz, shifts)
+
+
+def escalation_risk(spark: SparkSession, base_dir: str, cutoff: str = "2025-12-01 00:00:00", model_path: str | None = None) -> DataFrame:
+    """How likely each ticket opened from the cutoff on is to be escalated, learned from those before it.
+
+    A model saved under ``model_path`` by an earlier run is used again; otherwise one is trained and saved there, with its
+    quality on held-out tickets.
+    """
+    t = Tables(spark, base_dir)
+    tickets = R.arrival_features(t.ticket_versions, t.ticket_events, t.ticket_messages, t.accounts, cutoff)
+    path = model_path or run_dir(spark, "escalation_risk")
+    model = R.saved_model(spark, path) or R.train(tickets.filter(F.col("opened_at") < C.ts_lit(cutoff)), path)
+    return R.risk(tickets.filter(F.col("opened_at") >= C.ts_lit(cutoff)), model)
