@@ -1,15 +1,18 @@
 """Benchmark decontamination: find passages of test items in training documents.
 
 Words are runs of letters and digits (every character beyond ASCII counts as one), with A-Z lower-cased.
-Every `window` consecutive words of an item are a pattern; a shorter item is one pattern. All patterns form one
-Aho-Corasick automaton over words, so a text is scanned once however many items there are. Hits are mapped back to
+A passage is `window` consecutive words of an item, or all words of a shorter item.
+
+One Aho-Corasick automaton over all items scans a text once. It does not hold every passage, which would take many times the
+items' own size, but their pieces: every item is cut into pieces of half a window, so each of its passages has a whole piece
+inside. Where a piece is found, the passages around it are looked up by hash in a sorted array. Hits are mapped back to
 offsets in the original text. Items and documents without words match nothing, null texts have none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import uuid
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -17,50 +20,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.words import ALPHANUMERIC, LOWER, Block, Words, add_columns, blocks, code_points
+from deskflow.llm.words import ALPHANUMERIC, BASE, LOWER, Block, Words, add_columns, blocks, code_points, mixed
 
-#: An automaton takes about 100 bytes for each character of its items; more items are scanned for in several parts.
-PART_CHARACTERS = 2_000_000
-#: What may be sent to the tasks.
-MAX_CHARACTERS = 200_000_000
+#: What may be sent to the tasks: a Python worker takes about 40 bytes for each character, half of them only while it builds.
+MAX_CHARACTERS = 25_000_000
 #: A word is three characters for the automaton, so that no state has more than this many followers to search.
-FOLLOWERS = 128
+FOLLOWERS = 256
 
 
 class Passages:
-    """The automaton of some items, over the numbers of the words that occur in them."""
+    """All passages of some items: an automaton of their pieces, and their sorted hashes with the items that have them."""
 
-    def __init__(self, items: tuple[tuple[str, str], ...], window: int, short_items: bool):
-        sequences: list[np.ndarray] = []
+    def __init__(self, items: list[tuple[str, str]], window: int, short_items: bool):
+        self.names, self.window, self.piece = [name for name, _ in items], window, (window + 1) // 2
+        hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for block in blocks(pa.array([text for _, text in items], pa.string())):
             words = Words(block, ALPHANUMERIC, LOWER[block.data])
-            sequences += np.split(words.hashes(), words.first[1:-1])
-        if not short_items:
-            sequences = [s if len(s) >= window else s[:0] for s in sequences]
-        self.words = np.unique(np.concatenate(sequences))
-        self.shortest = min([window, *(len(s) for s in sequences if len(s))])
-        patterns: dict[str, set[str]] = {}
-        for (name, _), hashes in zip(items, sequences):
-            text = self.text(np.searchsorted(self.words, hashes))
-            for start in range(max(min(len(hashes), 1), len(hashes) - window + 1)):
-                patterns.setdefault(text[3 * start : 3 * (start + window)], set()).add(name)
+            hashes.append(words.hashes())
+            sizes.append(words.counts)
+        sequence, sizes = np.concatenate(hashes), np.concatenate(sizes)
+        item, first = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        starts = np.flatnonzero(np.arange(len(item)) + window <= (first + sizes)[item])
+        passages = passage_hashes(sequence, starts, window)
+        order = np.argsort(passages, kind="stable")
+        self.passages, self.owners = passages[order], item[starts][order]
+
+        self.words = np.unique(sequence)
+        text = self.text(np.searchsorted(self.words, sequence))
+        place = np.arange(len(item)) - first[item]
+        pieces = np.flatnonzero((sizes[item] >= window) & (place % self.piece == 0) & (place + self.piece <= sizes[item]))
+        patterns: dict[str, tuple[int, list[int]]] = {text[3 * i : 3 * (i + self.piece)]: (self.piece, []) for i in pieces.tolist()}
+        for i in np.flatnonzero((sizes > 0) & (sizes < window)).tolist() if short_items else ():
+            patterns.setdefault(text[3 * first[i] : 3 * (first[i] + sizes[i])], (int(sizes[i]), []))[1].append(i)
+        self.whole_pieces = len(pieces) > 0
+        self.shortest = min((length for length, _ in patterns.values()), default=window)
         self.automaton = ahocorasick.Automaton()
-        for pattern, names in patterns.items():
-            self.automaton.add_word(pattern, (len(pattern) // 3, names))
+        for pattern, value in patterns.items():
+            self.automaton.add_word(pattern, value)
         self.automaton.make_automaton()
 
     @staticmethod
     def text(numbers: np.ndarray) -> str:
         """Three characters for each word number, from ranges of their own; -1 becomes characters that no pattern has."""
-        digits = np.stack([numbers // FOLLOWERS**2, numbers // FOLLOWERS % FOLLOWERS + FOLLOWERS, numbers % FOLLOWERS + 2 * FOLLOWERS], 1)
-        return np.where(numbers[:, None] < 0, 1, digits + 0x100).astype("<u4").tobytes().decode("utf-32-le")
+        digits = np.stack([numbers // FOLLOWERS**2, numbers // FOLLOWERS % FOLLOWERS + FOLLOWERS**2, numbers % FOLLOWERS + FOLLOWERS**2 + FOLLOWERS], 1)
+        return np.where(numbers[:, None] < 0, 1, digits + 0x10000).astype("<u4").tobytes().decode("utf-32-le")
 
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
-        """First and last place and the items of every pattern in a sequence of word hashes, in which 0 matches nothing.
+        """First and last place and the items of every passage in a sequence of word hashes, in which 0 matches nothing.
 
         Only runs of item words as long as the shortest pattern are read.
         """
-        if not len(self.words) or not len(hashes):
+        if not len(self.words) or not len(hashes) or not len(self.automaton):
             return
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = (self.words[at] == hashes) & (hashes != 0)
@@ -71,17 +81,40 @@ class Passages:
         steps[starts[long]] += 1
         steps[ends[long] + 1] -= 1  # the word after a run keeps it apart from the next
         places = np.flatnonzero(np.cumsum(steps)[: len(hashes)] > 0)
-        for end, (length, names) in self.automaton.iter(self.text(np.where(known[places], at[places], -1))):
+        near = np.zeros(len(hashes) + 1, bool)  # where a passage with a piece inside may start
+        for end, (length, items) in self.automaton.iter(self.text(np.where(known[places], at[places], -1))):
             last = int(places[end // 3])
-            yield last - length + 1, last, names
+            if items:
+                yield last - length + 1, last, {self.names[i] for i in items}
+            if length == self.piece and self.whole_pieces:
+                near[max(last + 1 - self.window, 0) : last + 2 - length] = True
+        starts = np.flatnonzero(near[: max(len(hashes) - self.window + 1, 0)])
+        found = passage_hashes(hashes, starts, self.window)
+        low, high = np.searchsorted(self.passages, found), np.searchsorted(self.passages, found, "right")
+        for i in np.flatnonzero(high > low).tolist():
+            yield int(starts[i]), int(starts[i]) + self.window - 1, {self.names[k] for k in self.owners[low[i] : high[i]].tolist()}
+
+
+def passage_hashes(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the `window` word hashes from each start on."""
+    out = np.zeros(len(starts), np.uint64)
+    for k in range(window):
+        out = mixed(out * np.uint64(BASE) + hashes[starts + k])
+    return out
+
 
+#: The passages that this process scanned for last, by the name of their search.
+loaded: dict[str, Passages] = {}
 
-@lru_cache(1)
-def passages(items: tuple[tuple[str, str], ...], window: int, short_items: bool) -> Passages:
-    return Passages(items, window, short_items)
 
+def passages(search: str, items: list[tuple[str, str]], window: int, short_items: bool) -> Passages:
+    if search not in loaded:
+        loaded.clear()
+        loaded[search] = Passages(items, window, short_items)
+    return loaded[search]
 
-def find_passages(block: Block, parts: list[tuple[tuple[str, str], ...]], window: int, short_items: bool) -> list[pa.Array]:
+
+def find_passages(block: Block, patterns: Passages) -> list[pa.Array]:
     words = Words(block, ALPHANUMERIC, LOWER[block.data])
     hashes, texts = words.hashes(), words.texts()
     # A gap between texts keeps patterns from matching across them.
@@ -90,12 +123,11 @@ def find_passages(block: Block, parts: list[tuple[tuple[str, str], ...]], window
     text_of = np.repeat(np.arange(len(block)), words.counts + 1)
     steps = np.zeros(len(hashes) + 1, np.int64)
     items: dict[int, set[str]] = {}
-    for part in parts:
-        for first, last, names in passages(part, window, short_items).matches(spaced):
-            text = int(text_of[last])
-            steps[first - text] += 1
-            steps[last - text + 1] -= 1
-            items.setdefault(text, set()).update(names)
+    for first, last, names in patterns.matches(spaced):
+        text = int(text_of[last])
+        steps[first - text] += 1
+        steps[last - text + 1] -= 1
+        items.setdefault(text, set()).update(names)
     hit = np.cumsum(steps[:-1]) > 0
     n_hit = words.sums(hit)
     spans: list[list[dict]] = [[] for _ in range(len(block))]
@@ -126,20 +158,18 @@ def scan_for_items(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MAX_CHARACTERS:
         raise ValueError(f"the benchmark has {size} characters, more than {MAX_CHARACTERS}: scan for its items in several calls")
-    parts: list[list[tuple[str, str]]] = [[]]
-    room = PART_CHARACTERS
-    for row in items.distinct().orderBy("item_id", "text").collect():
-        if room < len(row.text) and parts[-1]:
-            parts.append([])
-            room = PART_CHARACTERS
-        parts[-1].append((row.item_id, row.text))
-        room -= len(row.text)
-    sent = documents.sparkSession.sparkContext.broadcast([tuple(p) for p in parts if p])
+    rows = [(row.item_id, row.text) for row in items.distinct().orderBy("item_id", "text").collect()]
+    sent, search = documents.sparkSession.sparkContext.broadcast(rows), uuid.uuid4().hex
+
+    def prepare() -> Callable[[Block], list[pa.Array]]:
+        patterns = passages(search, sent.value, window, short_items)
+        return lambda block: find_passages(block, patterns)
+
     return add_columns(
         documents,
         text,
         "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>",
-        lambda: lambda block: find_passages(block, sent.value, window, short_items),
+        prepare,
     )
 
 
