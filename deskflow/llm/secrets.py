@@ -49,31 +49,29 @@ def spans_of(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, empty, add, lambda state: state["spans"])).otherwise(none)
 
 
-def place(value: Column, i: Column) -> Column:
-    """The number of the i-th character in the alphabet, from 1."""
-    return F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-
-
 def highest_entropy(value: Column) -> Column:
-    """The highest Shannon entropy, in bits a character, of any WINDOW consecutive characters."""
+    """The highest Shannon entropy, in bits a character, of any WINDOW consecutive characters.
+
+    The value is split once; each step then sees the entering and the leaving character as places in the alphabet, from 1.
+    """
     log_sum = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
+    places = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    steps = F.arrays_zip(places.alias("entering"), F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), places), F.lit(1), F.size(places)).alias("leaving"))
     start = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
+        F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(0).alias("read")
     )
 
-    def slide(state: Column, i: Column) -> Column:
-        entering = place(value, i)
-        leaving = F.when(i > WINDOW, place(value, i - WINDOW)).otherwise(F.lit(0))
-        n_in = F.get(state["counts"], entering)
-        n_out = F.get(state["counts"], leaving)
+    def slide(state: Column, step: Column) -> Column:
+        entering, leaving = step["entering"], step["leaving"]
+        n_in, n_out = F.get(state["counts"], entering), F.get(state["counts"], leaving)
         changed = entering != leaving
         total = state["total"] + F.when(changed, log_sum(n_in + 1) - log_sum(n_in)).otherwise(0.0)
         total = total + F.when(changed & (leaving > 0), log_sum(n_out - 1) - log_sum(n_out)).otherwise(0.0)
         counts = F.transform(state["counts"], lambda n, k: n + (k == entering).cast("int") - ((k == leaving) & (k > 0)).cast("int"))
-        bits = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        bits = F.when(state["read"] >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"), (state["read"] + 1).alias("read"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda state: state["best"])
+    return F.aggregate(steps, start, slide, lambda state: state["best"])
 
 
 def looks_random(value: Column) -> Column:
@@ -98,18 +96,19 @@ def of_kind(spans: str, kind: str) -> Column:
 
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """All columns and `secrets`: kind, start, end of each span, by start and then kind; kind `random` for strings no pattern knows."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    found = documents.withColumn("_random", spans_of(whole, CANDIDATE))
+    own = [c for c in documents.columns if c != "secrets"]
+    found = documents.select(F.struct(*own).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    found = found.withColumn("random", spans_of(F.col("text"), CANDIDATE))
     known = []
     for rank, (kind, pattern) in enumerate(KNOWN.items()):
-        found = found.withColumn(f"_{kind}", spans_of(whole, pattern))
-        real = F.filter(f"_{kind}", lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6) if kind == "assign" else F.col(f"_{kind}")
+        found = found.withColumn(kind, spans_of(F.col("text"), pattern))
+        real = F.filter(kind, lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6) if kind == "assign" else F.col(kind)
         known.append(labelled(real, rank, kind))
-    found = found.withColumn("_known", F.concat(*known))
-    other = F.filter("_random", lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & looks_random(s["value"]))
-    merged = F.array_sort(F.concat("_known", labelled(other, len(KNOWN), "random")))
+    found = found.withColumn("known", F.concat(*known))
+    other = F.filter("random", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & looks_random(s["value"]))
+    merged = F.array_sort(F.concat("known", labelled(other, len(KNOWN), "random")))
     secrets = F.transform(merged, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.withColumn("secrets", secrets).select(*[c for c in documents.columns if c != "secrets"], "secrets")
+    return found.select(*[F.col("row")[c].alias(c) for c in own], secrets.alias("secrets"))
 
 
 def joined(spans: Column) -> Column:
