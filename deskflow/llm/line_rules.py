@@ -3,8 +3,9 @@
 A line fails if it
 - is navigation: at least three separators (| > • ») and one for every four words or more;
 - is noise: a third of its words or more carry a symbol (# * $ % & | < >) or end in a doubled mark such as "!!";
-- lacks an end: eight words or more without any sentence mark at the end of the line or within it;
-- is boilerplate: a known phrase (licences, cookies, log-ins) in a line of at most 25 words.
+- lacks an end: eight words or more without any sentence mark, of whatever script, at the end of the line or within it (lines
+  in Thai, Lao or Khmer, which are written without such marks, are exempt);
+- is boilerplate: a known phrase (licences, cookies, log-ins), as whole words, in a line of at most 25 words.
 Lines without a word are neither judged nor counted.
 
 A document also fails on its own figures: fewer than 20 words, or more than 30 % of its words in eight-word passages
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.words import LOWER, NOT_SPACES, Block, Words, add_columns, byte_class, code_points, mixed, span_hashes, window_hashes
+from deskflow.llm.words import ALPHANUMERIC, LOWER, NOT_SPACES, Block, Words, add_columns, byte_class, code_points, mixed, span_hashes, window_hashes
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -28,20 +29,25 @@ REPEAT_WINDOW = 8
 
 SYMBOLS = byte_class(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 SENTENCE_MARKS = byte_class(*((ord(c), ord(c)) for c in ".!?"))
+#: Full stops, question and exclamation marks of Armenian, Arabic, Urdu, Indic, Ethiopic, Burmese, Khmer and East Asian scripts.
+OTHER_MARKS = tuple(c.encode() for c in "…։؟۔।॥።፧။៕。！？．｡")
+#: The first two bytes of Thai, Lao and Khmer letters.
+WITHOUT_MARKS = (b"\xe0\xb8", b"\xe0\xb9", b"\xe0\xba", b"\xe0\xbb", b"\xe1\x9e")
 BOILERPLATE = (
-    b"all rights reserved", b"licensed under", b"released under", b"cookie", b"javascript", b"terms of use", b"terms of service",
+    b"all rights reserved", b"licensed under", b"released under", b"cookie", b"cookies", b"javascript", b"terms of use", b"terms of service",
     b"privacy policy", b"sign in", b"log in", b"subscribe", b"lorem ipsum", b"share this", b"click here", b"skip to content",
 )
 SEPARATORS = (b"|", b">", "•".encode(), "»".encode())
 
 
-def occurrences(data: bytes, phrases: tuple[bytes, ...]) -> np.ndarray:
+def occurrences(data: bytes, phrases: tuple[bytes, ...], whole_words: bool = False) -> np.ndarray:
     """True at the first byte of every phrase."""
     found = np.zeros(len(data), bool)
+    inside = lambda i: 0 <= i < len(data) and ALPHANUMERIC[data[i]]
     for phrase in phrases:
         at = data.find(phrase)
         while at >= 0:
-            found[at] = True
+            found[at] = not (whole_words and (inside(at - 1) or inside(at + len(phrase))))
             at = data.find(phrase, at + 1)
     return found
 
@@ -105,8 +111,12 @@ def clean_block(block: Block) -> list[pa.Array]:
     doubled[long] = SENTENCE_MARKS[data[ends - 1]] & (data[ends - 1] == data[ends - 2]) & (data[ends - 1] != ord("."))
     noisy = np.append(0, np.cumsum((symbols(words.starts, words.ends) > 0) | doubled))
     noise = 3 * (noisy[after] - noisy[first]) >= n_words
-    endless = (n_words >= 8) & (counter(data, SENTENCE_MARKS[data])(line_start, line_end) == 0)
-    phrases = counter(data, occurrences(LOWER[data].tobytes(), BOILERPLATE))(line_start, line_end)
+    text = LOWER[data].tobytes()
+    marks = SENTENCE_MARKS[data]
+    if len(data) and data.max() > 0x7F:
+        marks = marks | occurrences(text, OTHER_MARKS) | occurrences(text, WITHOUT_MARKS)
+    endless = (n_words >= 8) & (counter(data, marks)(line_start, line_end) == 0)
+    phrases = counter(data, occurrences(text, BOILERPLATE, whole_words=True))(line_start, line_end)
     boilerplate = (phrases > 0) & (n_words <= BOILERPLATE_WORDS)
     failed = judged & (navigation | noise | endless | boilerplate)
 
