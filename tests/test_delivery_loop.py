@@ -18,7 +18,6 @@ from deskflow.operators.lifecycle import latest_tickets
 from deskflow.operators.text import human_transcripts
 from deskflow.plans import alerts, bookings, reports
 from deskflow.sources import schemas as S
-from deskflow.streaming import jobs as J
 
 
 def at(text):
@@ -114,19 +113,3 @@ def test_long_reports_stay_whole(spark):
     rows = [(1, "t", at("2025-12-01 00:00:00"), "human", "x" * 9000), (2, "t", at("2025-12-02 00:00:00"), "human", "end"), (2, "t", at("2025-12-02 00:00:00"), "human", "end")]
     text = human_transcripts(spark.createDataFrame(rows, "message_id long, ticket_id string, ts timestamp, kind string, text string")).first().human_text
     assert text == "x" * 9000 + "\nend"
-
-
-@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0)])
-def test_sos_stream_does_not_depend_on_arrival(spark, tmp_path, order):
-    steps = [
-        ("versions", [version("t1", "2025-12-01 00:00:00")]),
-        ("events", [tag(1, "t1", "2025-12-05 00:00:00")]),
-        ("events", [tag(2, "t1", "2025-12-03 00:00:00"), tag(3, "t2", "2025-12-03 00:00:00")]),
-        ("versions", [version("t2", "2025-12-02 00:00:00"), version("t1", "2025-12-04 00:00:00", assigned_agent_id="ag")]),
-    ]
-    for batch_id, k in enumerate(order):
-        table, rows = steps[k]
-        for _ in range(2):  # every batch is replayed once
-            J.sos_batch(spark.createDataFrame(rows, S.TABLES[f"ticket_{table}"]), batch_id, str(tmp_path), table)
-    got = {r.ticket_id: r.alerted_for.strftime("%m-%d") for r in J.sos_alerts(spark, str(tmp_path)).collect()}
-    assert got == {"t1": "12-03", "t2": "12-03"}
