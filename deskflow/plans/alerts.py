@@ -168,8 +168,16 @@ def pending_alert_deliveries(spark: SparkSession, base_dir: str, as_of: str = AS
         .withColumn("channel", D.route("kind", ROUTES if routes is None else routes, default_channel, override))
         .withColumn("day", C.local_date("alert_at", tz))
     )
-    sent = alerts.join(D.acknowledged_keys(t.send_receipts).filter("sent_at is not null"), "message_key")
-    sent = sent.withColumn("pinged_at", F.col("sent_at"))
+    # Receipts decide what goes into the ledgers: a ticket that has been assigned or closed since its alert belongs there too.
+    details = cur.select("ticket_id", *[F.col(c).alias(f"current_{c}") for c in ("num", "level", "status")])
+    sent = (
+        D.acknowledged_keys(t.send_receipts)
+        .filter("sent_at is not null")
+        .select("message_key", F.substring_index("message_key", ":", 1).alias("kind"), F.expr("substring(message_key, instr(message_key, ':') + 1)").alias("ticket_id"), F.col("sent_at").alias("pinged_at"))
+        .join(alerts.drop("kind", "ticket_id"), "message_key", "left")
+        .join(details, "ticket_id", "left")
+        .withColumns({c: F.coalesce(c, f"current_{c}") for c in ("num", "level", "status")})
+    )
     for kind, schema, path in (("sos", S.SOS_LEDGER, sos_ledger), ("hygiene", S.HYGIENE_LEDGER, hygiene_ledger)):
         path = path or os.path.join(out, f"{kind}_ledger")
         new = A.not_yet_sent(sent.filter(F.col("kind") == kind), read_state(spark, path, schema), ["ticket_id"])

@@ -25,6 +25,8 @@ from deskflow.sources.tables import Tables, read_state, run_dir
 
 AS_OF = "2026-01-01 00:00:00"
 BASELINE_AT = "2025-12-01 00:00:00"
+#: Where changes are posted for customers without a thread of their own.
+DEFAULT_CHANNEL = "C0L3TEAM01"
 NARRATIVE_KEYS = ["summary", "timeline", "impact", "root_cause", "next_steps"]
 
 
@@ -131,8 +133,11 @@ def update_tracker(spark: SparkSession, base_dir: str, tracker_path: str | None
 
 
 def escalation_change_tracking(spark: SparkSession, base_dir: str, baseline_at: str = BASELINE_AT, as_of: str = AS_OF,
-                               baseline_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Changes for tracked customers against the stored baseline; writes the folded baseline and messages.
+                               baseline_path: str | None = None, tracker: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Changes for tracked customers against the stored baseline; writes the folded baseline and an ``outbox``.
+
+    Each change is a message in the thread where its customer was registered (``tracker``: email, channel, thread_ts,
+    registered_at; the newest counts). For a customer without one, the first message opens a thread in the default channel.
 
     ``baseline_path`` is the ``baseline`` folder that the previous run wrote; without
     one, the baseline is the state of all tickets at ``baseline_at``.
@@ -147,7 +152,10 @@ def escalation_change_tracking(spark: SparkSession, base_dir: str, baseline_at:
     changes.write.mode("overwrite").parquet(os.path.join(out, "changes"))
     written = spark.read.parquet(os.path.join(out, "changes"))
     L.fold_baseline(base, cur, tracked).write.mode("overwrite").parquet(os.path.join(out, "baseline"))
-    M.change_alert_text(written).select("email", "ticket_id", "text").write.mode("overwrite").parquet(os.path.join(out, "messages"))
+    registered = Tables(spark, base_dir).tracked_customers if tracker is None else tracker
+    messages = TR.in_customer_threads(M.change_alert_text(written), registered, DEFAULT_CHANNEL)
+    key = F.concat_ws(":", F.lit("change"), "ticket_id", "change", F.date_format(C.ts_lit(as_of), "yyyyMMddHHmmss"))
+    D.outbox_rows(messages, key, "channel", "thread_key", "opens_thread").write.mode("overwrite").parquet(os.path.join(out, "outbox"))
     return written.select("email", "ticket_id", "change", "status")
 
 

@@ -51,10 +51,12 @@ def publish_weekly_report(spark: SparkSession, base_dir: str, as_of: str = AS_OF
                           report_dir: str | None = None) -> DataFrame:
     """Write the report grid as a new copy (one part per cohort), then point readers at it.
 
-    The new copy is complete before the ``CURRENT`` pointer moves, so a failed run
-    leaves the previous report in place. An empty KPI input is an error: the grid
-    is dense, so it shows as a written copy without a single value, and the
-    pointer is then left where it was (the KPIs are computed once, by the write).
+    The new copy is complete before readers are pointed at it, so a failed run
+    leaves the previous report in place. Pointers are added, never rewritten, and the
+    newest counts, so a reader finds one whole report at any moment. Older copies are no longer
+    read; whoever owns the folder may remove them. An empty KPI input is an error: the grid
+    is dense, so it shows as a written copy without a single value, and no
+    pointer is then added (the KPIs are computed once, by the write).
     """
     kpis = _kpis(spark, base_dir, as_of, tz)
     grid = K.trend_matrix(kpis, as_of, tz).withColumn("stamp", K.last_full_week(as_of, tz))
@@ -64,9 +66,16 @@ def publish_weekly_report(spark: SparkSession, base_dir: str, as_of: str = AS_OF
     rows.repartition("cohort").write.mode("overwrite").partitionBy("cohort").parquet(os.path.join(root, version))
     if spark.read.parquet(os.path.join(root, version)).filter(F.col("value").isNotNull()).isEmpty():
         raise ValueError("no KPI rows for the report period")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(os.path.join(root, "CURRENT"))
-    current = spark.read.json(os.path.join(root, "CURRENT")).first()["version"]
-    return spark.read.parquet(os.path.join(root, current)).select("stamp", "cohort", "tier", "metric", "week_index", "value")
+    pointer = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    pointer.coalesce(1).write.mode("append").json(os.path.join(root, "CURRENT"))
+    return current_report(spark, root)
+
+
+def current_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The report that was published last."""
+    pointers = spark.read.schema("version string, published_at timestamp").json(os.path.join(report_dir, "CURRENT"))
+    version = pointers.orderBy(F.desc("published_at"), F.desc("version")).first()["version"]
+    return spark.read.parquet(os.path.join(report_dir, version)).select("stamp", "cohort", "tier", "metric", "week_index", "value")
 
 
 def cohort_kpi_report(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: str = TZ) -> DataFrame:

@@ -139,6 +139,16 @@ def test_ticket_ingest_keeps_newest_good_versions_and_reruns_the_same(spark, sf_
     assert all(r["email_norm"] != "" for r in first_rows)
 
 
+def test_readers_find_a_whole_report_at_any_moment(spark, sf_tiny):
+    root = tempfile.mkdtemp(prefix="report-")
+    first = reports.publish_weekly_report(spark, sf_tiny, as_of="2025-12-24 00:00:00", report_dir=root)
+    pointers = set(glob.glob(os.path.join(root, "CURRENT", "*.json")))
+    second = reports.publish_weekly_report(spark, sf_tiny, report_dir=root)
+    assert pointers < set(glob.glob(os.path.join(root, "CURRENT", "*.json")))  # the old pointer was there until the new one was
+    current = reports.current_report(spark, root)
+    assert current.first()["stamp"] == second.first()["stamp"] == dt.date(2025, 12, 22) != first.first()["stamp"]
+
+
 def test_an_empty_report_period_fails_and_keeps_the_current_copy(spark, sf_small):
     root = tempfile.mkdtemp(prefix="report-")
     reports.publish_weekly_report(spark, sf_small, report_dir=root)

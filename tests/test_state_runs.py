@@ -45,6 +45,24 @@ def test_a_run_after_full_acknowledgement_sends_nothing(spark, sf_small, tmp_pat
     assert sum(ledger.count() for ledger in recorded) >= pending.count() > 0
 
 
+def test_an_accepted_alert_is_recorded_when_its_ticket_no_longer_qualifies(spark, sf_tiny, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    tables = linked_tables(sf_tiny, folder, "send_receipts")
+    ticket = Tables(spark, sf_tiny).ticket_versions.filter("upper(trim(status)) = 'CLOSED'").first().ticket_id
+    keys = [(1, f"sos:{ticket}", True), (2, "hygiene:gone", True), (3, "sos:refused", False), (4, "sos:silent", None)]
+    rows = spark.createDataFrame(keys, "receipt_id long, message_key string, ok boolean").withColumn("attempted_at", F.lit(NOW))
+    for field in S.SEND_RECEIPTS:
+        if field.name not in rows.columns:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+    rows.select(*S.SEND_RECEIPTS.names).write.parquet(f"{tables}/send_receipts.parquet")
+    ledgers = {f"{kind}_ledger": str(tmp_path / kind) for kind in ("sos", "hygiene")}
+    for run in "ab":  # a second run adds nothing
+        alerts.pending_alert_deliveries(spark, tables, out_dir=str(tmp_path / run), **ledgers)
+    assert [(r.ticket_id, r.num is not None) for r in spark.read.parquet(ledgers["sos_ledger"]).collect()] == [(ticket, True)]
+    assert [r.ticket_id for r in spark.read.parquet(ledgers["hygiene_ledger"]).collect()] == ["gone"]
+
+
 def test_an_override_routes_every_alert(spark, sf_tiny):
     pending = alerts.pending_alert_deliveries(spark, sf_tiny, override="C0TEST")
     assert [r[0] for r in pending.select("channel").distinct().collect()] == ["C0TEST"]
