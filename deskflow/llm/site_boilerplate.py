@@ -11,6 +11,8 @@ stay in one and the same document, those lines stay here too. Any other text may
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +45,36 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.union(near.join(exact, "key").select("key", "first_id"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once even where `use` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def uncopied_keys(found: Column) -> Column:
     """For a copy, the keys of its widespread lines (first_id, key) that are not from the copied document; null for other texts."""
     firsts = F.array_sort(F.transform(found, lambda line: line["first_id"]))
     copied = F.get(firsts, F.floor(F.size(found) / 2).cast("int"))  # an id that more than half of the lines have is in the middle
-    others = F.filter(found, lambda line: line["first_id"] != copied)
+    others = once(copied, lambda id: F.filter(found, lambda line: line["first_id"] != id))
     n_copied = F.size(found) - F.size(others)
     return F.when((n_copied >= 2) & (2 * n_copied > F.size(found)), F.transform(others, lambda line: line["key"]))
 
 
+def bucketed(keys: Column) -> Column:
+    """The keys dealt into about as many arrays as each then holds, so that a text of many shared lines is searched quickly."""
+
+    def deal(keys: Column) -> Column:
+        n = F.greatest(F.ceil(F.sqrt(F.size(keys))), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.filter(keys, lambda key: F.pmod(key["b"], n) == i))
+
+    return once(keys, deal)
+
+
+def lines_without(text: str, buckets: str) -> Column:
+    """The text's lines whose keys are not in the buckets."""
+    known = lambda key: F.array_contains(F.get(F.col(buckets), F.pmod(key["b"], F.size(buckets))), key)
+    return F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.exists(F.array(line_key(line)), known), F.lit(False)))
+
+
 def remove_boilerplate(
     documents: DataFrame, min_sites: int = 5, max_removed_percent: int = 70, id: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
@@ -68,24 +91,24 @@ def remove_boilerplate(
         lines.select("id", "key")
         .join(spread, "key")
         .where(~F.col("id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("id").alias("_id"))
-        .agg(F.collect_set(F.struct("first_id", "key")).alias("_found"))
-        .select("_id", F.col("_found.key").alias("_keys"), uncopied_keys(F.col("_found")).alias("_uncopied"))
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("first_id", "key")).alias("found"))
+        .select(F.col("id").alias("found_id"), bucketed(F.col("found.key")).alias("shared"), uncopied_keys(F.col("found")).alias("uncopied"))
+        .withColumn("uncopied", F.when(F.col("uncopied").isNotNull(), bucketed(F.col("uncopied"))))
     )
-
-    def without(keys: str) -> Column:
-        return F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains(keys, line_key(line)), F.lit(False)))
-
-    little = 100 * F.length(F.array_join("_kept", "\n")) < (100 - max_removed_percent) * F.length(text)
-    return (
-        documents.join(found, F.col(id).eqNullSafe(F.col("_id")), "left")
-        .withColumn("_kept", F.when(F.col("_keys").isNotNull(), without("_keys")))
-        .withColumn("_kept", F.when(little & F.col("_uncopied").isNotNull(), without("_uncopied")).otherwise(F.col("_kept")))
-        .withColumn("n_lines", F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long"))
-        .withColumn("n_removed_lines", F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long"))
-        .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")))
-        .select(*[c for c in documents.columns if c not in ("n_lines", "n_removed_lines")], "n_lines", "n_removed_lines")
+    own = [c for c in documents.columns if c not in (text, "n_lines", "n_removed_lines")]
+    rows = documents.select(F.struct(*own).alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
+    little = 100 * F.length(F.array_join("kept", "\n")) < (100 - max_removed_percent) * F.length("text")
+    cleaned = (
+        rows.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
+        .withColumn("kept", F.when(F.col("shared").isNotNull(), lines_without("text", "shared")))
+        .withColumn("kept", F.when(little & F.col("uncopied").isNotNull(), lines_without("text", "uncopied")).otherwise(F.col("kept")))
+        .withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"))
+        .withColumn("n_removed_lines", F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).cast("long"))
+        .withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")))
     )
+    columns = [F.col("text").alias(text) if c == text else F.col("row")[c].alias(c) for c in documents.columns if c in (*own, text)]
+    return cleaned.select(*columns, "n_lines", "n_removed_lines")
 
 
 def documents_without_boilerplate(spark, tables_dir: str) -> DataFrame:
