@@ -4,11 +4,17 @@ Complete e-mail addresses, IP addresses, card numbers and phone numbers are foun
 The same identifier often returns in another form that no pattern admits: a phone number without its country code, a
 card number with a mistyped digit, an address's name part alone. Such mentions are the open nodes of a graph. Mentions
 in a row form a chain; mentions that share their last seven digits or their name part are joined by skip edges
-however far apart they are. Loopy belief propagation settles all labels of a document together, so that an open
-mention takes the label of the certain ones it resembles. One that shares no key with a certain mention stays unlabelled.
+however far apart they are, and these want both ends to have the same label, or none. Loopy belief propagation settles all
+labels of a document together:
 
-The potentials come from counts over the certain mentions of all documents: digits per kind, kinds in a row, and how
-often mentions that look alike are of one kind; all are shares, so they do not grow with the table. Offsets are code points, ends exclusive. Null and blank texts have no spans.
+- an open mention takes the label of the certain ones it resembles, but a name part that is an ordinary word (support@...)
+  needs more than that;
+- the word before a mention counts too. Where it nearly always announces one kind ("call"), the mention is marked even if
+  nothing resembles it, and so are its look-alikes elsewhere in the text.
+
+The potentials come from counts over the mentions of all documents: digits per kind, kinds in a row, the word before, and how
+often mentions that look alike are of one kind; all are shares, so they do not grow with the table. Offsets are code points,
+ends exclusive. Null and blank texts have no spans.
 """
 
 from __future__ import annotations
@@ -18,12 +24,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskflow.llm.vectors import summed
 from deskflow.llm.words import Block, add_columns, blocks, byte_class
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,7 +41,12 @@ MAX_DIGITS = 20
 KEY_DIGITS = 7
 ROUNDS = 12
 #: The chance that an open mention is personal data if nothing in its document resembles it.
-OPEN_PRIOR = 0.02
+OPEN_PRIOR = 0.1
+#: The same for a name part without digits or marks, which may be any word.
+WORD_PRIOR = 0.000001
+#: Words before mentions are counted in so many buckets. One can make a kind so much likelier, in logarithms, or less likely.
+CONTEXTS = 4096
+FOR_KIND, AGAINST_KIND = 6.5, 2.0
 #: The potential of look-alikes that always prove to be of one kind: one certain mention outweighs the prior (6.0) and both neighbours (1 each).
 ALIKE_LIMIT = 8.0
 
@@ -43,6 +56,7 @@ IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 OPEN_NUMBER = re.compile(r"(?<![0-9A-Za-z+])\(?[0-9](?:[\x20().-]{0,2}[0-9])+(?![0-9A-Za-z])")
+WORD_BEFORE = re.compile(r"([^\W\d_]+)[\W\d_]*\Z")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 HINTS = byte_class((0x30, 0x39), (0x40, 0x40))
 #: str.lower() can change the length of a text, and with it all offsets.
@@ -56,6 +70,14 @@ class Mention:
     kind: int  # NONE while open
     digits: int
     keys: list[str] = field(default_factory=list)
+    failed_card: bool = False  # as many digits as a card number, but a wrong sum
+    follows: bool = False  # repeats an open mention, which already answers for both
+
+
+def word_before(text: str, start: int) -> int:
+    """The bucket of the last word in the 24 characters before a mention; 0 if there is none."""
+    match = WORD_BEFORE.search(text[max(start - 24, 0) : start])
+    return 1 + crc32(match[1].lower().encode()) % (CONTEXTS - 1) if match else 0
 
 
 def passes_luhn(digits: str) -> bool:
@@ -89,7 +111,7 @@ def certain_mentions(text: str) -> list[Mention]:
 
 def number(match: re.Match, kind: int) -> Mention:
     digits = NOT_DIGITS.sub("", match[0])
-    return Mention(match.start(), match.end(), kind, min(len(digits), MAX_DIGITS), [digits[-KEY_DIGITS:]])
+    return Mention(match.start(), match.end(), kind, min(len(digits), MAX_DIGITS), [digits[-KEY_DIGITS:]], kind == NONE and 16 <= len(digits) <= 19)
 
 
 def open_mentions(text: str, certain: list[Mention]) -> list[Mention]:
@@ -109,15 +131,21 @@ def open_mentions(text: str, certain: list[Mention]) -> list[Mention]:
 
 
 def edges(mentions: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Neighbours in the text, and each mention with the next one that shares a key. Both grow with the mentions only."""
+    """Neighbours in the text, and mentions that share a key: each open one with a certain one, or else with the open one before it.
+
+    Certain ones are joined in a row. Both lists grow with the mentions only.
+    """
     order = sorted(range(len(mentions)), key=lambda i: (mentions[i].start, mentions[i].end))
-    last: dict[str, int] = {}
+    last: dict[tuple[str, bool], int] = {}
     skips = []
-    for i in order:
-        for key in mentions[i].keys:
-            if key in last:
-                skips.append((last[key], i))
-            last[key] = i
+    for is_open in (False, True):
+        for i in (i for i in order if (mentions[i].kind == NONE) == is_open):
+            for key in mentions[i].keys:
+                like = last.get((key, False), last.get((key, is_open)))
+                if like is not None:
+                    skips.append((like, i))
+                    mentions[i].follows = mentions[like].kind == NONE
+                last[key, is_open] = i
     return list(zip(order, order[1:])), skips
 
 
@@ -131,7 +159,7 @@ def texts_with_hints(block: Block) -> Iterator[tuple[int, str]]:
 class Potentials:
     """Log potentials of single mentions, of neighbours and of mentions that look alike, from counts."""
 
-    def __init__(self, digits: np.ndarray, chain: np.ndarray, skip: np.ndarray):
+    def __init__(self, digits: np.ndarray, chain: np.ndarray, skip: np.ndarray, words: np.ndarray):
         share = (digits + 0.1) / (digits + 0.1).sum(1, keepdims=True)
         kind = 0.5 * share.T / share.sum(0)[:, None] + 0.5 / NONE  # an incomplete mention may have any number of digits
         self.open = np.empty((MAX_DIGITS + 1, LABELS))
@@ -141,33 +169,51 @@ class Potentials:
         joint = (chain + chain.T + 1) / (chain + chain.T + 1).sum()
         self.chain[:NONE, :NONE] = np.clip(np.log(joint / np.outer(joint.sum(0), joint.sum(1))), -1, 1)
         alike = (skip[0] + 100) / (skip.sum() + 101)
-        self.skip = np.zeros((LABELS, LABELS))
-        self.skip[np.diag_indices(NONE)] = ALIKE_LIMIT + np.log(alike)
+        self.skip = np.full((LABELS, LABELS), -(ALIKE_LIMIT + np.log(alike)))
+        self.skip[np.diag_indices(LABELS)] = 0
+        before = np.log((words + 0.5) / (words + 0.5).sum(1, keepdims=True))
+        self.words = np.zeros((CONTEXTS, LABELS))
+        self.words[1:, :NONE] = np.clip(before[:NONE] - before[NONE], -AGAINST_KIND, FOR_KIND).T[1:]
+
+    def node(self, mention: Mention, text: str) -> np.ndarray:
+        """What a mention is by itself."""
+        if mention.kind != NONE:
+            return np.where(np.arange(LABELS) == mention.kind, 0.0, -50.0)
+        if not mention.digits:  # a name part can only stand for its address
+            prior = WORD_PRIOR if mention.keys[0].isalpha() else OPEN_PRIOR
+            return np.where(np.arange(LABELS) == 0, np.log(prior), np.where(np.arange(LABELS) == NONE, 0.0, -50.0))
+        alone = np.zeros(LABELS) if mention.follows else self.open[mention.digits]
+        before = self.words[word_before(text, mention.start)]
+        # Only a right card number in the text can show that this one is mistyped, so no word makes up for its sum.
+        out = alone + (np.minimum(before, 0) if mention.failed_card else before)
+        out[0] = -50.0
+        return out
 
 
 def learn(documents: DataFrame, text: str) -> Potentials:
-    """Count over all documents; each task returns one row."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digits, chain, skip = np.zeros((NONE, MAX_DIGITS + 1)), np.zeros((NONE, NONE)), np.zeros(2)
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                for _, value in texts_with_hints(block):
-                    found = certain_mentions(value)
-                    for m in found:
-                        digits[m.kind, m.digits] += 1
-                    if len(found) > 1:
-                        neighbours, alike = edges(found)
-                        for a, b in neighbours:
-                            chain[found[a].kind, found[b].kind] += 1
-                        for a, b in alike:
-                            skip[int(found[a].kind != found[b].kind)] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([x.ravel().tolist()]) for x in (digits, chain, skip)], ["digits", "chain", "skip"])
-
-    rows = documents.select(text).mapInArrow(run, "digits array<double>, chain array<double>, skip array<double>")
-    sizes = {"digits": (NONE, MAX_DIGITS + 1), "chain": (NONE, NONE), "skip": (2,)}
-    total = rows.agg(*(F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(int(np.prod(s))))).alias(name) for name, s in sizes.items())).first()
-    return Potentials(*(np.array([x or 0 for x in total[name]]).reshape(s) for name, s in sizes.items()))
+    """Count over all documents."""
+    shapes = [(NONE, MAX_DIGITS + 1), (NONE, NONE), (2,), (LABELS, CONTEXTS)]
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        digits, chain, skip, words = counts = [np.zeros(shape) for shape in shapes]
+        for block in blocks(batch.column(0)):
+            for _, value in texts_with_hints(block):
+                found = certain_mentions(value)
+                known = {key for m in found for key in m.keys}
+                for m in found:
+                    digits[m.kind, m.digits] += 1
+                for m in found + [m for m in open_mentions(value, found) if known.isdisjoint(m.keys)]:
+                    words[m.kind, word_before(value, m.start)] += 1
+                neighbours, alike = edges(found)
+                for a, b in neighbours:
+                    chain[found[a].kind, found[b].kind] += 1
+                for a, b in alike:
+                    skip[int(found[a].kind != found[b].kind)] += 1
+        return np.concatenate([c.ravel() for c in counts])
+
+    parts = np.split(summed(documents.select(text), int(ends[-1]), count), ends[:-1])
+    return Potentials(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
 
 def settle(nodes: np.ndarray, pairs: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -199,12 +245,10 @@ def find_spans(block: Block, potentials: Potentials) -> list[pa.Array]:
         if not unsure:
             continue
         mentions, first = certain + unsure, len(nodes)
-        known = {key for m in certain for key in m.keys}
-        for m in mentions:
-            free = m.kind == NONE and not known.isdisjoint(m.keys)
-            nodes.append(potentials.open[m.digits] if free else np.where(np.arange(LABELS) == m.kind, 0.0, -50.0))
         opened += [(first + len(certain) + k, i, m) for k, m in enumerate(unsure)]
-        for links, table in zip(edges(mentions), (potentials.chain, potentials.skip)):
+        links_of = edges(mentions)
+        nodes += [potentials.node(m, text) for m in mentions]
+        for links, table in zip(links_of, (potentials.chain, potentials.skip)):
             pairs += [(first + a, first + b) for a, b in links]
             tables += [table] * len(links)
     if opened:

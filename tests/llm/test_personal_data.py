@@ -14,7 +14,7 @@ def spans(text, pairs):
     """What is found after `pairs` pairs of look-alike card numbers, all of one kind, were counted."""
     digits, chain = np.zeros((pd.NONE, pd.MAX_DIGITS + 1)), np.zeros((pd.NONE, pd.NONE))
     digits[2, 16] = chain[2, 2] = pairs
-    potentials = pd.Potentials(digits, chain, np.array([pairs, 0.0]))
+    potentials = pd.Potentials(digits, chain, np.array([pairs, 0.0]), np.zeros((pd.LABELS, pd.CONTEXTS)))
     (block,) = blocks(pa.array([text]))
     return [(s["kind"], text[s["start"] : s["end"]], s["certain"]) for s in pd.find_spans(block, potentials)[0].to_pylist()[0]]
 
