@@ -8,7 +8,7 @@ already sent is an anti join with a ledger table; delivery bookkeeping is in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
@@ -265,3 +265,53 @@ def resolve_mentions(emails: DataFrame, agents: DataFrame, col: str = "actor_ema
         F.lit(placeholder),
     )
     return j.select(col, mention.alias("mention"))
+
+
+def has_team() -> Column:
+    return ~C.is_blank("team_id")
+
+
+def has_link() -> Column:
+    link = F.lower(C.utrim("chat_link"))
+    return ~C.is_blank("chat_link") & ~F.coalesce(link.isin("none", "null", "-"), F.lit(False))
+
+
+def escalation_step_times(versions: DataFrame, events: DataFrame, messages: DataFrame, agents: DataFrame, as_of: str, sla_min: int = 60) -> DataFrame:
+    """Per escalation, the minutes until the ticket had a team, a chat link and the escalator's reply, and whether all came in time.
+
+    Team and link count from the moment a version shows them, or at once if the version current at the escalation did.
+    Versions and messages are cut to escalated tickets by the joins.
+    """
+    now = C.ts_lit(as_of)
+    esc = (
+        events.filter((F.col("action") == "escalated") & (F.col("created_at") <= now))
+        .dropDuplicates(["event_id"])
+        .select("event_id", "ticket_id", F.lower("actor_email").alias("escalator_email"), F.col("created_at").alias("escalated_at"))
+    )
+    people = agent_directory(agents).select("agent_email", "agent_name")
+    esc = esc.join(people, C.norm_email("escalator_email") == F.col("agent_email"), "left").drop("agent_email")
+    seen = versions.filter(F.col("source_timestamp") <= now).select("ticket_id", F.col("source_timestamp").alias("at"), has_team().alias("team"), has_link().alias("link"))
+    before = F.col("at") <= F.col("escalated_at")
+
+    def first_moment(step: str) -> Column:
+        current = F.max_by(F.when(before, F.col(step)), F.when(before, F.struct("at", step)))
+        return F.when(current, F.first("escalated_at")).otherwise(F.min(F.when(~before & F.col(step), F.col("at")))).alias(f"{step}_at")
+
+    steps = esc.join(seen, "ticket_id").groupBy("event_id").agg(first_moment("team"), first_moment("link"))
+    answers = messages.filter((F.col("type") == "message") & (F.col("direction") == "out") & (F.col("ts") <= now)).select("ticket_id", "ts", "author")
+    replies = (
+        esc.join(answers, "ticket_id")
+        .filter((F.col("author") == F.col("agent_name")) & (F.col("ts") >= F.col("escalated_at")))
+        .groupBy("event_id")
+        .agg(F.min("ts").alias("reply_at"))
+    )
+    minutes = {s: C.exact_minutes("escalated_at", f"{s}_at") for s in ("team", "link", "reply")}
+    done = F.coalesce(F.greatest(*minutes.values()) <= sla_min, F.lit(False))
+    for m in minutes.values():
+        done = done & m.isNotNull()
+    over = F.col("escalated_at") + F.make_interval(mins=F.lit(sla_min)) <= now
+    return esc.join(steps, "event_id", "left").join(replies, "event_id", "left").select(
+        "event_id", "ticket_id", "escalator_email", "escalated_at",
+        *[m.alias(f"{s}_min") for s, m in minutes.items()],
+        F.when(done, True).when(over, False).alias("in_time"),
+    )

@@ -254,3 +254,9 @@ def customer_ticket_lists(spark: SparkSession, base_dir: str, as_of: str = AS_OF
     t, cur = _cur(spark, base_dir)
     silent = A.silent_customers(cur, t.ticket_messages, t.accounts, as_of)
     return A.customer_ticket_lists(silent, cap)
+
+
+def escalation_step_times(spark: SparkSession, base_dir: str, sla_min: int = 60, as_of: str = AS_OF) -> DataFrame:
+    """For every escalation, how long it took until the ticket had a team, a chat link and the escalator's reply."""
+    t = Tables(spark, base_dir)
+    return A.escalation_step_times(t.ticket_versions, t.ticket_events, t.ticket_messages, t.agents, as_of, sla_min)
