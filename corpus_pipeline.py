@@ -11,16 +11,28 @@ from deskflow.sources.tables import run_dir
 MIN_QUALITY = 0.3
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as `row`, where no operator's own columns can take their place."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs`, as they were."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, accepts."""
     model = quality_classifier.fit(quality_classifier.training_examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return quality_classifier.score(docs, model).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    return unpacked(quality_classifier.score(packed(docs), model).where(F.col("score") >= MIN_QUALITY), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that many sites share; n_chars follows the text."""
+    """The documents without lines that many sites share; n_chars, if there is one, follows the text. Null texts stay null."""
     cleaned = site_boilerplate.remove_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,18 +41,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Ids may repeat or be null, so groups are found on row numbers. They are written with the rows, as a second run could number them anew.
     """
     path = run_dir(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    packed(docs).withColumn("number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_duplicates.near_duplicates(rows, id="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"]
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = near_duplicates.near_duplicates(rows.select("number", "text"), id="number").select("number", "component_id")
+    id = F.col("row.doc_id")
+    first = F.min(F.struct(id.isNull().alias("no_id"), id.alias("doc_id"), "number"))["number"]
+    kept = rows.select("number", "row").join(groups, "number").groupBy("component_id").agg(first.alias("number"))
+    return unpacked(rows.join(kept, "number", "left_semi"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten words in a row of a benchmark item. Shorter items, such as an answer of one word, prove nothing."""
-    scanned = decontamination.scan_for_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=False)
-    return scanned.where("n_hit = 0").select(*docs.columns)
+    scanned = decontamination.scan_for_items(packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=False)
+    return unpacked(scanned.where("n_hit = 0"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
