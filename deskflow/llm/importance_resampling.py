@@ -29,7 +29,7 @@ from deskflow.sources.tables import run_dir
 
 BUCKETS = 10_000
 LONGEST_RUN = 3
-#: Features shorter in number than this, of one length, are not worth a matrix.
+#: Fewer features of one length than this are not worth a matrix.
 SMALL_GROUP = 8
 
 

@@ -6,7 +6,6 @@ import math
 import random
 import re
 from collections import Counter
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
