@@ -15,21 +15,27 @@ from deskflow.operators import text as T
 from deskflow.sources.tables import run_dir
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+#: A character reference of HTML, such as `&nbsp;`.
+REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 HASHES = 96
 #: Values in a row that must agree, and the similarity from which 99 % of all pairs agree in one of the HASHES / rows bands.
 #: The last round finds all that is wanted.
 ROUNDS = [(6, 0.8), (4, 0.66), (3, 0.5)]
 
 
-def ticket_words(current: DataFrame, messages: DataFrame) -> DataFrame:
-    """``ticket_id, words``: the distinct lower-case words of each ticket's subject and first customer message, sorted."""
+def ticket_words(current: DataFrame, messages: DataFrame, references: bool = True) -> DataFrame:
+    """``ticket_id, words``: the distinct lower-case words of each ticket's subject and first customer message, sorted.
+
+    Without ``references``, character references count as spaces instead of words.
+    """
     first = (
         T.classify_messages(messages, dedupe=False)
         .filter(F.col("kind") == "customer")
         .groupBy("ticket_id")
         .agg(F.min_by("text", F.struct("ts", "message_id")).alias("text"))
     )
-    both = F.lower(F.concat_ws(" ", "subject", "text"))
+    both = F.concat_ws(" ", "subject", "text")
+    both = F.lower(both if references else F.regexp_replace(both, REFERENCE, " "))
     words = F.array_sort(F.array_distinct(F.regexp_extract_all(both, F.lit(WORD), 0)))
     return current.select("ticket_id", "subject").join(first, "ticket_id", "left").select("ticket_id", words.alias("words"))
 

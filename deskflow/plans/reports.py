@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
 from deskflow.operators import delivery as D
+from deskflow.operators import identities as ID
 from deskflow.operators import kpis as K
 from deskflow.operators import lifecycle as L
 from deskflow.operators import messages as M
@@ -106,6 +107,12 @@ def vendor_payment_gaps(spark: SparkSession, base_dir: str, as_of: str = AS_OF,
     return V.payment_gaps(V.recurring_vendors(forms), t.accounts, t.payments, as_of, tz, min_months)
 
 
+def vendor_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every registration of the current and the archived sheet with its vendor, to find those registered more than once."""
+    t = Tables(spark, base_dir)
+    return ID.vendor_identities(ID.registrations(t.vendor_forms, t.vendor_archive))
+
+
 def vendor_payments(spark: SparkSession, base_dir: str, as_of: str = AS_OF, tz: str = TZ) -> DataFrame:
     t = Tables(spark, base_dir)
     return V.vendor_payments(V.recurring_vendors(t.vendor_forms), t.accounts, t.payments, as_of, tz)

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions import columns as C
+from deskflow.operators import agent_weeks as AW
 from deskflow.operators import backlog as B
 from deskflow.operators import feeds as FD
+from deskflow.operators import forecast as FC
 from deskflow.operators import lifecycle as L
+from deskflow.operators import rising_words as RW
 from deskflow.operators import risk as R
 from deskflow.operators import service as SV
+from deskflow.operators import similar
 from deskflow.sources.tables import Tables, run_dir
 
 AS_OF = "2026-01-01 00:00:00"
@@ -89,3 +93,23 @@ def escalation_risk(spark: SparkSession, base_dir: str, cutoff: str = "2025-12-0
     path = model_path or run_dir(spark, "escalation_risk")
     model = R.saved_model(spark, path) or R.train(tickets.filter(F.col("opened_at") < C.ts_lit(cutoff)), path)
     return R.risk(tickets.filter(F.col("opened_at") >= C.ts_lit(cutoff)), model)
+
+
+def agent_week_kpis(spark: SparkSession, base_dir: str, tz: str = TZ) -> DataFrame:
+    """Replies, first-reply times and the ratings that followed, per agent and local week."""
+    t = Tables(spark, base_dir)
+    current = L.latest_tickets(t.ticket_versions, columns=["created_at"])
+    return AW.agent_week_kpis(current, t.ticket_events, t.ticket_messages, t.agents, tz)
+
+
+def rising_words(spark: SparkSession, base_dir: str, k: int = 20, as_of: str = AS_OF, tz: str = TZ) -> DataFrame:
+    """The words that each week's new tickets use much more than those of the four weeks before."""
+    t = Tables(spark, base_dir)
+    current = L.latest_tickets(t.ticket_versions, columns=["created_at", "subject"])
+    words = similar.ticket_words(current, t.ticket_messages, references=False)
+    return RW.rising_words(current.select("ticket_id", "created_at").join(words, "ticket_id"), as_of, tz, k)
+
+
+def ticket_forecast(spark: SparkSession, base_dir: str, cutoff: str = "2025-12-15T00:00:00+05:30", days: int = 14) -> DataFrame:
+    """How many tickets to expect in each hour after the cutoff, to staff the shifts."""
+    return FC.ticket_forecast(Tables(spark, base_dir).ticket_versions, cutoff, days)

@@ -55,10 +55,15 @@ def rows_of_duck(con, sql, columns):
     return sorted(out, key=_key)
 
 
+def same(a, b) -> bool:
+    """Equal, or floats that rounding pushed to neighbouring sixth digits."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-6)
+
+
 def assert_same(spark_df, con, sql, columns=None):
     columns = columns or spark_df.columns
     a = rows_of_spark(spark_df, columns)
     b = rows_of_duck(con, sql, columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not all(map(same, x, y))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
