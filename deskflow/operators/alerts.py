@@ -153,7 +153,8 @@ def silent_customers(current: DataFrame, messages: DataFrame, accounts: DataFram
     opened = current.filter(C.upper_trim("status") == "OPEN").select(
         "ticket_id", "num", "level", "created_at", C.norm_email("email").alias("email")
     ).filter(F.col("email").isNotNull())
-    last_msg = messages.groupBy("ticket_id").agg(F.max("ts").alias("last_msg"))
+    theirs = messages.select("ticket_id", "ts").join(opened.select("ticket_id"), "ticket_id", "left_semi")
+    last_msg = theirs.groupBy("ticket_id").agg(F.max("ts").alias("last_msg"))
     t = (
         opened.join(last_msg, "ticket_id", "left")
         .withColumn("hours_silent", C.whole_hours(F.coalesce("last_msg", "created_at"), now))

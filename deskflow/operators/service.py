@@ -22,7 +22,7 @@ def agent_workload(tagged: DataFrame, agents: DataFrame, messages: DataFrame, as
 
     Assignees that ``agents`` does not list count as unassigned. Only the backlog's own messages are aggregated.
     """
-    replies = B.last_outbound(messages.join(tagged.select("ticket_id"), "ticket_id", "left_semi"))
+    replies = B.last_outbound(messages, tagged)
     names = B.agent_names(agents).withColumnRenamed("agent_id", "assigned_agent_id")
     idle = F.greatest(F.floor(C.exact_minutes("last_outbound", C.ts_lit(as_of)) / 1440), F.lit(0))
     return (

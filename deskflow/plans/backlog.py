@@ -86,7 +86,7 @@ def needs_review_list(spark: SparkSession, base_dir: str, level: str = "L3", tag
     tagged = B.tagged_backlog(cur, level, tag).select(
         "ticket_id", "num", B.backlog_status().alias("status"), "created_at"
     )
-    aged = B.ageing_columns(tagged.join(B.last_outbound(t.ticket_messages), "ticket_id", "left"), as_of, tz)
+    aged = B.ageing_columns(tagged.join(B.last_outbound(t.ticket_messages, tagged), "ticket_id", "left"), as_of, tz)
     from deskflow.functions.ranking import global_row_number
 
     ranked = global_row_number(aged, [F.col("created_at").asc_nulls_last(), F.col("num").asc_nulls_last(), F.col("ticket_id")])
@@ -104,7 +104,7 @@ def team_backlog_report(spark: SparkSession, base_dir: str, team_order: list[str
     t, cur = _t(spark, base_dir)
     tagged = B.tagged_backlog(cur, level, tag)
     cleaned = B.clean_backlog(tagged, t.agents).select("ticket_id", "num", "status", "team", "assignee", "created_at")
-    aged = B.ageing_columns(cleaned.join(B.last_outbound(t.ticket_messages), "ticket_id", "left"), as_of, tz)
+    aged = B.ageing_columns(cleaned.join(B.last_outbound(t.ticket_messages, cleaned), "ticket_id", "left"), as_of, tz)
     ranked = B.stalest_rank(aged, team_order)
     team_counts = ranked.groupBy("status", "team").agg(F.count(F.lit(1)).alias("team_count"))
     status_counts = ranked.groupBy("status").agg(F.count(F.lit(1)).alias("status_count"))
