@@ -36,19 +36,21 @@ def record_hashes(archive: DataFrame) -> DataFrame:
 
 
 def merkle_tree(records: DataFrame) -> list[DataFrame]:
-    """Node tables from the root down: the archive, buckets of files, files, and ranges from coarse to fine."""
+    """Node tables from the root down: the archive, buckets of files, files, and ranges from coarse to fine.
+
+    Every level is stored, and the next one is built from it alone.
+    """
     keys = ["bucket", "file"]
-    level = records.groupBy(*keys, *(f"range_{k}" for k in range(LEVELS))).agg(combined(["offset"], "hash").alias("hash"))
+    level = records.groupBy(*keys, *(f"range_{k}" for k in range(LEVELS))).agg(combined(["offset"], "hash").alias("hash")).checkpoint()
     nodes = [level]
-    for k in range(1, LEVELS):
-        level = level.groupBy(*keys, *(f"range_{j}" for j in range(k, LEVELS))).agg(combined([f"range_{k - 1}"], "hash").alias("hash"))
+    for k in range(1, LEVELS + 1):
+        parents = level.groupBy(*keys, *(f"range_{j}" for j in range(k, LEVELS)))
+        level = parents.agg(combined([f"range_{k - 1}"], "hash").alias("hash")).checkpoint()
         nodes.append(level)
-    level = level.groupBy(*keys).agg(combined([f"range_{LEVELS - 1}"], "hash").alias("hash"))
-    nodes.append(level)
     # The files of a bucket are many in a large archive: hashes of their names and contents are added up instead of listed.
     named = F.sha2(F.concat_ws(":", F.coalesce(F.sha2(F.col("file").cast("string").cast("binary"), 256), F.lit("null")), "hash"), 256)
     total = F.sha2(F.sum(F.conv(F.substring(named, 1, 15), 16, 10).cast("decimal(38,0)")).cast("string"), 256)
-    level = level.groupBy("bucket").agg(total.alias("hash"))
+    level = level.groupBy("bucket").agg(total.alias("hash")).checkpoint()
     return [level.agg(combined(["bucket"], "hash").alias("hash")), level, *reversed(nodes)]
 
 
@@ -76,7 +78,6 @@ def audit(archive: DataFrame, replica: DataFrame) -> DataFrame:
     shared_dir(archive.sparkSession)
     hashes = [record_hashes(side).checkpoint() for side in (archive, replica)]
     trees = [merkle_tree(side) for side in hashes]
-    trees = [[level.checkpoint() if k == len(tree) - 1 else level for k, level in enumerate(tree)] for tree in trees]
     roots = [tree[0].first() for tree in trees]
     found = None
     if roots[0] == roots[1]:
