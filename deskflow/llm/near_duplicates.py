@@ -5,8 +5,9 @@
 2. MinHash values in bands of `ROWS` give candidates: documents that agree on a band share a bucket. There are
    as many bands as it takes for a pair at the threshold to be missed with probability `MISS` at most.
 3. A bucket's smallest id is its hub, and a hub's buckets form one group, so a document goes to a few groups
-   instead of into pairs with every bucket mate. Groups of many shingles are cut into blocks, and each two
-   blocks are compared in a task of their own.
+   instead of into pairs with every bucket mate. Groups of many shingles are cut into blocks. Each block is compared
+   with the hub first; then only members that this did not link are compared with all others, two blocks a task. A
+   group of near copies thus costs in proportion to its size.
 4. Within a task, a pair's signatures are compared a batch at a time. A pair is dropped as soon as the
    posterior probability that it reaches the threshold (uniform prior) falls below `MISS`. Survivors are
    verified on their full sets, unless earlier links already join them. A task returns a spanning forest.
@@ -141,19 +142,17 @@ def sets_with_signatures(documents: DataFrame, size: int, percent: int) -> DataF
     return documents.select("id", "text").mapInArrow(run, schema)
 
 
-def forest(sets: list[np.ndarray], marks: np.ndarray, sides: np.ndarray, percent: int, least: list[int]) -> list[tuple[int, int]]:
-    """Links that join all sets reaching the threshold; only pairs from different sides are compared if there are two."""
+def forest(sets: list[np.ndarray], marks: np.ndarray, side: np.ndarray | None, percent: int, least: list[int]) -> list[tuple[int, int]]:
+    """Links that join all sets reaching the threshold; with a `side` (flags), only sets on it are compared, with those off it."""
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     inside = np.zeros(codes.max() + 1, np.int32)
     label, links = np.arange(len(sets)), []
-    two_sides = sides.min() != sides.max()
-    for a in range(len(sets) - 1):
-        others = np.arange(a + 1, len(sets))
+    off = None if side is None else np.flatnonzero(~side)
+    for a in range(len(sets) - 1) if side is None else np.flatnonzero(side).tolist():
+        others = np.arange(a + 1, len(sets)) if side is None else off
         wanted = (label[others] != label[a]) & (100 * np.minimum(sizes[others], sizes[a]) >= percent * np.maximum(sizes[others], sizes[a]))
-        if two_sides:
-            wanted &= sides[others] != sides[a]
         others = others[wanted]
         matches = np.zeros(len(others), np.int64)
         for k, fewest in enumerate(least):
@@ -178,6 +177,33 @@ def forest(sets: list[np.ndarray], marks: np.ndarray, sides: np.ndarray, percent
     return links
 
 
+def hub_tasks(members: DataFrame) -> DataFrame:
+    """For groups of several blocks, one task a block (hub, low, high, part, id): its members against the hub's own document."""
+    high = F.lit(-1).cast("long")
+    large = members.where("parts > 1 and id <> hub").select("hub", F.col("part").alias("low"), high.alias("high"), "part", "id")
+    return large.union(large.select("hub", "low", "high").distinct().select("hub", "low", "high", high, "hub"))
+
+
+def block_tasks(members: DataFrame, to_hub: DataFrame) -> DataFrame:
+    """The comparisons that are left (hub, low, high, part, id): of members without a link to their hub, with every member.
+
+    Members with such a link are joined already and not compared with each other. Their blocks are numbered after the others'.
+    """
+    linked = to_hub.select("hub", F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    is_hub = (F.col("id") == F.col("hub")) & (F.col("parts") > 1)
+    marked = members.join(linked.withColumn("linked", F.lit(True)), ["hub", "id"], "left").withColumn("linked", F.coalesce("linked", is_hub))
+    blocks_of = lambda rows: F.ceil(F.coalesce(F.sum(F.when(rows, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES)
+    counts = marked.groupBy("hub").agg(blocks_of(~F.col("linked")).alias("free"), blocks_of(F.col("linked")).alias("joined")).where("free > 0")
+    block = F.pmod(F.xxhash64("id"), F.greatest(F.when(F.col("linked"), F.col("joined")).otherwise(F.col("free")), F.lit(1)))
+    return (
+        marked.join(counts, "hub")
+        .withColumn("part", F.when(F.col("linked"), F.col("free")).otherwise(0) + block)
+        .withColumn("others", F.col("free") + F.when(F.col("linked"), 0).otherwise(F.col("joined")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)))
+        .select("hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id")
+    )
+
+
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Per document: its id, n_shingles, component_id (smallest id reachable over links) and kept (it is that id).
 
@@ -193,30 +219,30 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     members = firsts.select("id", "n_shingles", F.posexplode("bands").alias("band", "hash"))
     hubs = members.groupBy("band", "hash").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last").drop("last")
     groups = members.join(hubs, ["band", "hash"]).groupBy("hub", "id").agg(F.first("n_shingles").alias("n_shingles")).checkpoint()
-    parts = groups.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
-    tasks = (
-        groups.join(parts, "hub")
-        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("hub", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id")
-    )
-    candidates = documents.join(groups.select("id").distinct(), "id", "left_semi")
+    sized = groups.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    numbered = groups.join(sized, "hub").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     least = least_matches(percent, band_count(percent) * ROWS)
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
         marks = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in table["signature"]])
-        links = forest(sets, marks, table["part"].to_numpy(), percent, least)
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        links = forest(sets, marks, None if low == high else table["part"].to_numpy() == high, percent, least)
         ids = table["id"].combine_chunks()
-        return pa.table({"a": ids.take(pa.array([x for x, _ in links], pa.int64())), "b": ids.take(pa.array([x for _, x in links], pa.int64()))})
+        ends = [ids.take(pa.array([link[k] for link in links], pa.int64())) for k in (0, 1)]
+        return pa.table({"hub": table["hub"].combine_chunks().slice(0, len(links)), "a": ends[0], "b": ends[1]})
 
     id_type = documents.schema["id"].dataType
-    edges = (
-        tasks.join(sets_with_signatures(candidates, size, percent), "id")
-        .groupBy("hub", "low", "high")
-        .applyInArrow(link, T.StructType().add("a", id_type).add("b", id_type))
-    )
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        """The links (hub, a, b) found in tasks: rows hub, low, high, part, id."""
+        candidates = documents.join(tasks.select("id").distinct(), "id", "left_semi")
+        schema = T.StructType().add("hub", id_type).add("a", id_type).add("b", id_type)
+        return tasks.join(sets_with_signatures(candidates, size, percent), "id").groupBy("hub", "low", "high").applyInArrow(link, schema)
+
+    to_hub = compared(hub_tasks(numbered)).checkpoint()
+    edges = to_hub.union(compared(block_tasks(numbered, to_hub))).select("a", "b")
     found = components(edges)
     return (
         all_sketches.drop("bands")

@@ -6,8 +6,8 @@ import random
 
 import pytest
 
-from deskflow.llm import near_duplicates as nd
 from deskflow.functions.components import components
+from deskflow.llm import near_duplicates as nd
 from tests.llm.conftest import ODD
 
 
@@ -44,6 +44,17 @@ def test_groups_match_a_comparison_of_all_pairs(make, monkeypatch, size, percent
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_a_group_of_near_copies_is_costs_in_proportion_to_its_size(make, monkeypatch):
+    """Near copies of one text, in some fifty blocks: after the hub's links few are left, where all blocks in pairs take 25,000 rows."""
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 1000)
+    left = []
+    monkeypatch.setattr(nd, "block_tasks", lambda *args, real=nd.block_tasks: left.append(real(*args)) or left[0])
+    texts = [" ".join(f"w{i}" for i in range(100) if i != n % 100) + f" x{n}" for n in range(500)]
+    rows = nd.near_duplicates(make(texts)).collect()
+    assert {r.component_id for r in rows} == {0} and sum(r.kept for r in rows) == 1
+    assert left[0].count() < 500
+
+
 def test_signatures_of_unrelated_long_texts_differ(make):
     texts = [" ".join(f"{side}{i}" for i in range(2000)) for side in "ab"]
     a, b = (r.signature for r in nd.sets_with_signatures(make(texts).withColumnRenamed("doc_id", "id"), 5, 80).collect())
