@@ -235,11 +235,12 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
     id_type = documents.schema["id"].dataType
 
+    edge_type = T.StructType().add("hub", id_type).add("a", id_type).add("b", id_type)
+    sets = sets_with_signatures(documents.join(groups.select("id").distinct(), "id", "left_semi"), size, percent).checkpoint()
+
     def compared(tasks: DataFrame) -> DataFrame:
         """The links (hub, a, b) found in tasks: rows hub, low, high, part, id."""
-        candidates = documents.join(tasks.select("id").distinct(), "id", "left_semi")
-        schema = T.StructType().add("hub", id_type).add("a", id_type).add("b", id_type)
-        return tasks.join(sets_with_signatures(candidates, size, percent), "id").groupBy("hub", "low", "high").applyInArrow(link, schema)
+        return tasks.join(sets, "id").groupBy("hub", "low", "high").applyInArrow(link, edge_type)
 
     to_hub = compared(hub_tasks(numbered)).checkpoint()
     edges = to_hub.union(compared(block_tasks(numbered, to_hub))).select("a", "b")
