@@ -36,6 +36,8 @@ ROWS = 6
 BATCH = 24
 MISS = 1e-6
 BLOCK_SHINGLES = 1 << 18
+#: So many ids, a few megabytes, are sent to every task.
+BROADCAST_ROWS = 200_000
 
 
 def band_count(percent: int) -> int:
@@ -177,21 +179,22 @@ def forest(sets: list[np.ndarray], marks: np.ndarray, side: np.ndarray | None, p
     return links
 
 
-def hub_tasks(members: DataFrame) -> DataFrame:
-    """For groups of several blocks, one task a block (hub, low, high, part, id): its members against the hub's own document."""
+def first_tasks(members: DataFrame) -> DataFrame:
+    """Rows (hub, low, high, part, id): a task for each group of one block, and one for each block of a larger group with the hub's document."""
     high = F.lit(-1).cast("long")
+    small = members.where("parts = 1").select("hub", F.col("part").alias("low"), F.col("part").alias("high"), "part", "id")
     large = members.where("parts > 1 and id <> hub").select("hub", F.col("part").alias("low"), high.alias("high"), "part", "id")
-    return large.union(large.select("hub", "low", "high").distinct().select("hub", "low", "high", high, "hub"))
+    return small.union(large).union(large.select("hub", "low", "high").distinct().select("hub", "low", "high", high, "hub"))
 
 
-def block_tasks(members: DataFrame, to_hub: DataFrame) -> DataFrame:
-    """The comparisons that are left (hub, low, high, part, id): of members without a link to their hub, with every member.
+def block_tasks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """What is left in groups of several blocks (hub, low, high, part, id): members without a link to their hub, with every member.
 
     Members with such a link are joined already and not compared with each other. Their blocks are numbered after the others'.
     """
-    linked = to_hub.select("hub", F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
-    is_hub = (F.col("id") == F.col("hub")) & (F.col("parts") > 1)
-    marked = members.join(linked.withColumn("linked", F.lit(True)), ["hub", "id"], "left").withColumn("linked", F.coalesce("linked", is_hub))
+    linked = links.select("hub", F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    large = members.where("parts > 1").join(linked.withColumn("linked", F.lit(True)), ["hub", "id"], "left")
+    marked = large.withColumn("linked", F.coalesce("linked", F.col("id") == F.col("hub")))
     blocks_of = lambda rows: F.ceil(F.coalesce(F.sum(F.when(rows, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES)
     counts = marked.groupBy("hub").agg(blocks_of(~F.col("linked")).alias("free"), blocks_of(F.col("linked")).alias("joined")).where("free > 0")
     block = F.pmod(F.xxhash64("id"), F.greatest(F.when(F.col("linked"), F.col("joined")).otherwise(F.col("free")), F.lit(1)))
@@ -230,20 +233,22 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         links = forest(sets, marks, None if low == high else table["part"].to_numpy() == high, percent, least)
         ids = table["id"].combine_chunks()
-        ends = [ids.take(pa.array([link[k] for link in links], pa.int64())) for k in (0, 1)]
+        ends = [ids.take(pa.array([pair[k] for pair in links], pa.int64())) for k in (0, 1)]
         return pa.table({"hub": table["hub"].combine_chunks().slice(0, len(links)), "a": ends[0], "b": ends[1]})
 
     id_type = documents.schema["id"].dataType
-
     edge_type = T.StructType().add("hub", id_type).add("a", id_type).add("b", id_type)
-    sets = sets_with_signatures(documents.join(groups.select("id").distinct(), "id", "left_semi"), size, percent).checkpoint()
 
-    def compared(tasks: DataFrame) -> DataFrame:
-        """The links (hub, a, b) found in tasks: rows hub, low, high, part, id."""
+    def compared(tasks: DataFrame, ids: DataFrame) -> DataFrame:
+        """The links (hub, a, b) found in tasks (hub, low, high, part, id) over the documents with these ids."""
+        sets = sets_with_signatures(documents.join(ids, "id", "left_semi"), size, percent)
         return tasks.join(sets, "id").groupBy("hub", "low", "high").applyInArrow(link, edge_type)
 
-    to_hub = compared(hub_tasks(numbered)).checkpoint()
-    edges = to_hub.union(compared(block_tasks(numbered, to_hub))).select("a", "b")
+    links = compared(first_tasks(numbered), groups.select("id").distinct()).checkpoint()
+    left = block_tasks(numbered, links).checkpoint()
+    ids = left.select("id").distinct()
+    few = left.count() <= BROADCAST_ROWS  # then the texts need not be shuffled to find theirs
+    edges = links.union(compared(left, F.broadcast(ids) if few else ids)).select("a", "b")
     found = components(edges)
     return (
         all_sketches.drop("bands")
