@@ -51,3 +51,13 @@ def test_features_ignore_what_comes_later(spark, sf_small):
 def test_odd_tables_and_no_examples(spark, odd_dir, cutoff):
     rows = service.escalation_risk(spark, odd_dir, cutoff).collect()
     assert all(r.risk is not None for r in rows) and (len(rows) > 0) == (cutoff < "2030")
+
+
+@pytest.mark.parametrize("most", [0, 1, 500, 20_000, 30_000])
+def test_the_training_sample_is_cut_before_it_is_sorted(spark, most):
+    tickets = spark.range(20_000).select(F.concat(F.lit("t"), "id").alias("ticket_id"))
+    sample = R.lowest_hashes(tickets, most)
+    assert sample.collect() == tickets.orderBy(F.xxhash64("ticket_id"), "ticket_id").limit(most).collect()
+    if 0 < most < 20_000:
+        sorted_rows = sample._jdf.queryExecution().analyzed().children().head().children().head().children().head()
+        assert "shiftright" in sorted_rows.toString().splitlines()[0]
