@@ -54,3 +54,15 @@ def test_equal_and_empty_tickets(spark):
     few = similar.most_similar(asking, closed.filter("ticket_id in ('c1', 'half', 'empty')"), k=3).collect()
     assert sorted((r.ticket_id, r.match_id, r.similarity) for r in few) == [(i, *m) for i in "ab" for m in (("c1", 1.0), ("half", 0.5))]
     assert similar.most_similar(asking, closed.limit(0)).count() == 0
+
+
+def test_only_the_best_pairs_are_shuffled_and_asking_sets_go_in_parts(spark, monkeypatch):
+    tickets = spark.createDataFrame([(str(i), [f"w{i % 2}", "x"]) for i in range(20)], "ticket_id string, words array<string>").coalesce(2)
+    asking, closed = tickets.filter("ticket_id < 2"), tickets.filter("ticket_id >= 2")
+    monkeypatch.setattr(similar, "SENT_SETS", 1)
+    rows = similar.most_similar(asking, closed, k=2).collect()
+    assert sorted((r.ticket_id, int(r.match_id) % 2, r.similarity) for r in rows) == [("0", 0, 1.0)] * 2 + [("1", 1, 1.0)] * 2
+    sets = tickets.select(F.col("ticket_id").alias("set"), "words", F.array("ticket_id").alias("tickets"), similar.min_hashes(F.col("words")).alias("hashes"))
+    best = similar.best_matches(sets, sets, rows=3, k=2, at_least=0.5)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "WindowGroupLimit" in plan.partition("Exchange hashpartitioning")[2]
